@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.numeric import round_half_up
-from lakeprep.functions.text import normalize_email, title_case, upper_case, upper_trim
+from lakeprep.functions import text
 from lakeprep.operators import aggregates, columns, joins, profile, rows
 from lakeprep.plans import audits, identity, latest, model, reports
 from lakeprep.plans.shop import (
@@ -131,22 +131,22 @@ def epoch_to_date(spark: SparkSession, folder: str) -> DataFrame:
     return rows.epoch_to_date(_table(spark, folder, CARTS).select("id", *dates), dates)
 
 
-def upper_trim_job(spark: SparkSession, folder: str) -> DataFrame:
+def upper_trim(spark: SparkSession, folder: str) -> DataFrame:
     carts = _table(spark, folder, CARTS)
-    return carts.select("id", upper_trim("provincia").alias("provincia"), upper_trim("courier").alias("courier"))
+    return carts.select("id", text.upper_trim("provincia").alias("provincia"), text.upper_trim("courier").alias("courier"))
 
 
-def upper_case_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, CUSTOMERS).select("id", upper_case("localidad").alias("localidad"))
+def upper_case(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, CUSTOMERS).select("id", text.upper_case("localidad").alias("localidad"))
 
 
-def title_case_job(spark: SparkSession, folder: str) -> DataFrame:
+def title_case(spark: SparkSession, folder: str) -> DataFrame:
     customers = _table(spark, folder, CUSTOMERS)
-    return customers.select("id", title_case("nombre").alias("nombre"), title_case("apellido").alias("apellido"))
+    return customers.select("id", text.title_case("nombre").alias("nombre"), text.title_case("apellido").alias("apellido"))
 
 
-def normalize_email_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, CUSTOMERS).select("id", normalize_email("email").alias("email"))
+def normalize_email(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, CUSTOMERS).select("id", text.normalize_email("email").alias("email"))
 
 
 def fill_from_columns(spark: SparkSession, folder: str) -> DataFrame:
