@@ -1,8 +1,8 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
 Min-label propagation with pointer jumping: every node starts labelled with itself; each round
-a node takes the smallest label among itself and its neighbours, then jumps to its label's
-label. Rounds are joins and grouped minimums (partial aggregation absorbs high-degree nodes),
+a node takes the smallest label among itself and its neighbours, then jumps to the label its
+label had in the previous round. Rounds are joins and grouped minimums (partial aggregation absorbs high-degree nodes),
 so nothing larger than one count per round reaches the driver. The label table is checkpointed
 to the shared folder every round, which keeps the plan short and the job restartable.
 """
@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    known = nodes.select("node").distinct()
+    known = nodes.select("node").distinct().checkpoint()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = (
         both.where(F.col("src") != F.col("dst"))
@@ -38,10 +38,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("src").alias("node"), "component"
         )
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
+        previous = labels.select(F.col("node").alias("_via"), F.col("component").alias("_via_component"))
         jumped = (
-            smallest.alias("a")
-            .join(smallest.alias("b"), F.col("a.component") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.component", "b.component").alias("component"))
+            smallest.join(previous, F.col("component") == F.col("_via"), "left")
+            .select("node", F.least("component", "_via_component").alias("component"))
             .checkpoint()
         )
         changed = (
