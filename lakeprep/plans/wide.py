@@ -9,6 +9,7 @@ reports' plans.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ class ShopLake:
         self._read_table = read_table
         self._sources: dict[str, DataFrame] = {}
         self._cleaned: dict[str, Cleaned] = {}
+        self._bounds: dict[str, int] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> ShopLake:
@@ -54,8 +56,26 @@ class ShopLake:
             self._cleaned[table] = clean_table(self.source(table), RECIPES[table])
         return self._cleaned[table]
 
-    def clean_all(self) -> dict[str, Cleaned]:
-        return {t: self.cleaned(t) for t in TABLES}
+    def clean_all(self, tables: tuple[str, ...] = TABLES, parallelism: int = 8) -> dict[str, Cleaned]:
+        """Clean several tables at once.
+
+        Each recipe runs its own small profiling job; submitting them from a thread pool lets
+        Spark's scheduler run those jobs side by side instead of one after another.
+        """
+        missing = [t for t in tables if t not in self._cleaned]
+        if len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(missing))) as pool:
+                done = dict(zip(missing, pool.map(lambda t: clean_table(self.source(t), RECIPES[t]), missing)))
+            self._cleaned.update(done)
+        return {t: self.cleaned(t) for t in tables}
+
+    def prepare(self, joins: tuple[JoinSpec, ...] = WIDE_JOINS, parallelism: int = 8) -> None:
+        """Clean every table the wide table needs and measure each dimension, concurrently."""
+        self.clean_all((CARTS, *[s.dimension for s in joins]), parallelism)
+        missing = [s.dimension for s in joins if s.dimension not in self._bounds]
+        if missing:
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(missing))) as pool:
+                self._bounds.update(zip(missing, pool.map(self.dimension_size_bound, missing)))
 
     def dimension_size_bound(self, table: str) -> int:
         """Bytes bound of a cleaned dimension, measured on the source columns it keeps.
@@ -63,9 +83,11 @@ class ShopLake:
         Cleaning only removes rows and columns, so the source restricted to the surviving
         columns bounds the cleaned table, and measuring it needs no shuffle.
         """
-        cleaned = self.cleaned(table)
-        source = self.source(table)
-        return size_bound_bytes(source.select(*[f"`{c}`" for c in cleaned.source_columns]))
+        if table not in self._bounds:
+            cleaned = self.cleaned(table)
+            source = self.source(table)
+            self._bounds[table] = size_bound_bytes(source.select(*[f"`{c}`" for c in cleaned.source_columns]))
+        return self._bounds[table]
 
     def join_dimension(self, fact: DataFrame, spec: JoinSpec) -> DataFrame:
         dim = self.cleaned(spec.dimension).df
@@ -80,6 +102,7 @@ class ShopLake:
 
     def wide(self, joins: tuple[JoinSpec, ...] = WIDE_JOINS) -> DataFrame:
         """Cleaned carts left-joined to each cleaned dimension in order (a lazy plan)."""
+        self.prepare(joins)
         out = self.cleaned(CARTS).df
         for spec in joins:
             out = self.join_dimension(out, spec)
