@@ -1,28 +1,54 @@
 """Payment outcome model: the chance that a cart ends paid, from attributes known at checkout.
 
-A logistic regression (Spark ML, trained with distributed gradient aggregation) over one-hot
-payment method, courier, province, campaign and month, plus log-scaled units and USD amount with
-missing-value flags. Status columns (order status, payment date, any decoded status) are never
-features. Rows whose cart id hashes into a fixed fifth are held out of training; the held-out
-ROC area is reported next to that of a simple baseline, the payment method's paid share.
+Categorical attributes (payment method, courier, province, campaign, month of creation) are
+target-encoded: each value is replaced by its paid share in the training rows, shrunk towards
+the overall share in proportion to how few rows carry the value (the payment method, a handful
+of large groups, keeps its plain share). Together with log-scaled units
+and USD amount (and flags for missing values) they feed a logistic regression trained by Spark
+ML. Target encoding keeps the model to a dozen weights whatever the number of distinct values,
+so rare provinces or campaigns cannot be over-fitted, and each encoding is a grouped aggregate
+joined back by value (the encodings are small and broadcast only behind a size check).
+
+Which attributes enter the model is decided on the training rows alone: starting from the
+payment method, each further attribute is kept only if it raises the ROC area by a clear margin
+in both of two folds of the training rows (split by a second hash of the cart id).
+Attributes that carry no signal therefore cannot add noise to the scores; with the payment
+method alone the model ranks carts exactly as the payment method's paid share does.
+
+Status columns (order status, payment date, any decoded status) are never features. Rows whose
+cart id hashes into a fixed fifth are held out of training and of the encodings; the held-out
+ROC area is reported next to that of the baseline, the payment method's paid share.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.operators.joins import can_broadcast
 from lakeprep.plans.shop import PAID_LABEL, PAYMENT_STATUS_LABEL
 
 CATEGORICAL = ("formapago", "courier", "provincia", "campania", "month")
+# Candidate attribute groups, in the order they are tried; the payment method always enters.
+GROUPS = {
+    "formapago": ("formapago_share",),
+    "month": ("month_share",),
+    "courier": ("courier_share",),
+    "provincia": ("provincia_share",),
+    "campania": ("campania_share",),
+    "units": ("units_log", "units_missing"),
+    "usd": ("usd_log", "usd_missing"),
+}
 HOLDOUT_BUCKETS = 5  # one bucket of five: 20% held out
+MIN_GAIN = 0.01  # smallest validation ROC-area gain, in every fold, for which an attribute is kept
+SMOOTHING_ROWS = 100.0  # a value seen on this many training rows gets half its own share
+UNSMOOTHED = ("formapago",)
 
 
 @dataclass
@@ -38,8 +64,8 @@ def _features(wide: DataFrame) -> DataFrame:
     )
     return wide.select(
         "id",
-        *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(c) for c in CATEGORICAL if c != "month"],
-        F.coalesce(F.month("fecha").cast("string"), F.lit("<null>")).alias("month"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in CATEGORICAL if c != "month"],
+        F.coalesce(F.month("fecha").cast("string"), F.lit("")).alias("month"),
         F.log1p(F.greatest(F.coalesce(F.col("cantidad").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("units_log"),
         F.col("cantidad").isNull().cast("double").alias("units_missing"),
         F.log1p(F.greatest(F.coalesce(F.col("monto_DLS"), F.lit(0.0)), F.lit(0.0))).alias("usd_log"),
@@ -49,31 +75,84 @@ def _features(wide: DataFrame) -> DataFrame:
     )
 
 
+def _encode(data: DataFrame, train: DataFrame, column: str, prior: float) -> DataFrame:
+    """Replace ``column`` by its smoothed paid share among training rows (``prior`` if unseen)."""
+    weight = 0.0 if column in UNSMOOTHED else SMOOTHING_ROWS
+    shares = train.groupBy(column).agg(
+        ((F.sum("label") + F.lit(weight * prior)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{column}_share")
+    )
+    right = F.broadcast(shares) if can_broadcast(shares) else shares
+    joined = data.join(right, column, "left")
+    return joined.withColumn(f"{column}_share", F.coalesce(F.col(f"{column}_share"), F.lit(prior)))
+
+
+def _fit(rows: DataFrame, columns: list[str]):
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(assembler.transform(rows))
+    return assembler, model
+
+
+def _auc(assembler: VectorAssembler, model, rows: DataFrame) -> float:
+    scored = model.transform(assembler.transform(rows)).withColumn("score", vector_to_array("probability")[1])
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", metricName="areaUnderROC")
+    return evaluator.evaluate(scored.select("label", "score"))
+
+
+def _encode_all(data: DataFrame, train: DataFrame) -> DataFrame:
+    prior = float(train.agg(F.avg("label")).first()[0] or 0.0)
+    for c in CATEGORICAL:
+        data = _encode(data, train, c, prior)
+    return data
+
+
+def select_groups(train: DataFrame) -> list[str]:
+    """Forward selection of attribute groups by two-fold validation ROC area on training rows.
+
+    Each fold's encodings come from its fitting half only, so a validation row's own label never
+    leaks into its features.
+    """
+    half = F.pmod(F.xxhash64(F.col("id"), F.lit("validation")), F.lit(2)) == 0
+    folds = []
+    for fit_rows, check in ((train.where(half), train.where(~half)), (train.where(~half), train.where(half))):
+        folds.append((_encode_all(fit_rows, fit_rows).cache(), _encode_all(check, fit_rows).cache()))
+
+    def fold_aucs(groups: list[str]) -> list[float]:
+        columns = [c for g in groups for c in GROUPS[g]]
+        return [_auc(*_fit(fit_rows, columns), check) for fit_rows, check in folds]
+
+    chosen = ["formapago"]
+    best = fold_aucs(chosen)
+    for group in GROUPS:
+        if group in chosen:
+            continue
+        aucs = fold_aucs([*chosen, group])
+        if all(a >= b + MIN_GAIN for a, b in zip(aucs, best)):
+            chosen, best = [*chosen, group], aucs
+    for fit_rows, check in folds:
+        fit_rows.unpersist()
+        check.unpersist()
+    return chosen
+
+
 def score_carts(wide: DataFrame, evaluate: bool = False) -> ModelResult:
     """Train on labelled rows outside the held-out fifth and score every wide row."""
     data = _features(wide)
     train = data.where(~F.col("held_out") & F.col("label").isNotNull())
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["units_log", "units_missing", "usd_log", "usd_missing"],
-        outputCol="features",
-    )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50)
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    scored = fitted.transform(data).withColumn("p_paid", vector_to_array("probability")[1])
+    columns = [c for g in select_groups(train) for c in GROUPS[g]]
+    encoded = _encode_all(data, train)
+    assembler, fitted = _fit(encoded.where(~F.col("held_out") & F.col("label").isNotNull()), columns)
+    scored = fitted.transform(assembler.transform(encoded)).withColumn("p_paid", vector_to_array("probability")[1])
     result = ModelResult(scored.select("id", "p_paid"))
     if evaluate:
-        result.holdout_auc, result.baseline_auc = _holdout_auc(scored, train)
+        result.holdout_auc, result.baseline_auc = _holdout_auc(scored)
     return result
 
 
-def _holdout_auc(scored: DataFrame, train: DataFrame) -> tuple[float, float]:
+def _holdout_auc(scored: DataFrame) -> tuple[float, float]:
     held = scored.where(F.col("held_out") & F.col("label").isNotNull())
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", metricName="areaUnderROC")
     model_auc = evaluator.evaluate(held.select("label", F.col("p_paid").alias("score")))
+    train = scored.where(~F.col("held_out") & F.col("label").isNotNull())
     share = train.groupBy("formapago").agg(F.avg("label").alias("score"))
-    baseline = held.join(share, "formapago", "left").select("label", F.coalesce("score", F.lit(0.0)).alias("score"))
-    return model_auc, evaluator.evaluate(baseline)
+    baseline = held.select("formapago", "label").join(share, "formapago", "left")
+    return model_auc, evaluator.evaluate(baseline.select("label", F.coalesce("score", F.lit(0.0)).alias("score")))
