@@ -348,6 +348,15 @@ def customers_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customers_by_province(shop_lake(spark, folder).cleaned(CUSTOMERS).df)
 
 
+def payment_delay_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_delay_by_method(_wide(spark, folder))
+
+
+def courier_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw courier spellings behind each cleaned courier name."""
+    return audits.spelling_variants(_table(spark, folder, CARTS), "courier", text.upper_trim)
+
+
 def approx_distinct_customers_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_customers_by_campaign(_wide(spark, folder))
 

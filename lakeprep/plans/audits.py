@@ -156,3 +156,16 @@ def frequent_values(df: DataFrame, column: str, min_share: float, count_alias: s
     total = df.select(F.count(F.lit(1))).scalar()
     counts = group_count(df.where(qcol(column).isNotNull()), column, count_alias)
     return counts.where(F.col(count_alias) * F.lit(1.0) >= total * F.lit(min_share))
+
+
+def spelling_variants(df: DataFrame, column: str, normalise) -> DataFrame:
+    """Distinct raw spellings behind each normalised value, with the rows they cover.
+
+    A normalised value with several spellings shows where typing discipline is missing; the
+    counts come from one grouped aggregate over (normalised, raw) pairs.
+    """
+    pairs = df.select(normalise(column).alias("normalised"), qcol(column).alias("raw"))
+    per_spelling = pairs.groupBy("normalised", "raw").agg(F.count(F.lit(1)).alias("rows"))
+    return per_spelling.groupBy("normalised").agg(
+        F.count("raw").alias("spellings"), F.sum("rows").cast("bigint").alias("rows")
+    ).withColumnRenamed("normalised", column)

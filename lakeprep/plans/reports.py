@@ -258,3 +258,22 @@ def approx_amount_quantiles_by_province(wide: DataFrame, accuracy: int = 10000)
         .agg(F.count(F.lit(1)).alias("carts"), q.alias("q"))
         .select("provincia", "carts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def payment_delay_by_method(wide: DataFrame) -> DataFrame:
+    """Days from a paid cart's creation to its payment, per payment method.
+
+    Shows which payment methods settle slowly; only paid carts with both dates count.
+    """
+    days = F.datediff("fecha_pago", "fecha")
+    return (
+        paid(wide)
+        .where(F.col("fecha").isNotNull() & F.col("fecha_pago").isNotNull())
+        .groupBy("formapago")
+        .agg(
+            F.count(F.lit(1)).alias("carts"),
+            round_half_up(F.avg(days)).alias("avg_days"),
+            F.min(days).cast("bigint").alias("min_days"),
+            F.max(days).cast("bigint").alias("max_days"),
+        )
+    )

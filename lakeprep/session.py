@@ -41,3 +41,27 @@ def broadcast_limit_bytes(spark: SparkSession) -> int:
         if text.endswith(suffix):
             return int(float(text[: -len(suffix)]) * units[suffix])
     return int(text)
+
+
+def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings the jobs are designed for (pass them to ``SparkSession.builder.config``).
+
+    Adaptive execution re-plans joins and aggregations from real shuffle sizes: it coalesces
+    small partitions, turns a sort-merge join into a broadcast when one side turns out small,
+    and splits a skewed partition (a hot customer, product or NULL key) into several tasks.
+    Streaming de-duplication keeps one entry per distinct row, so its state belongs in RocksDB
+    rather than on the JVM heap.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -31,3 +31,22 @@ def test_rankings_use_a_bounded_top_k(spark, small_folder):
     for df in (reports.top_purchases_by_amount(wide), reports.top_customers_by_amount(wide)):
         plan = _plan(df)
         assert "TakeOrderedAndProject" in plan
+
+
+def test_wide_table_without_broadcasts_sorts_and_merges_to_the_same_rows(spark, small_folder):
+    from lakeprep.plans.wide import ShopLake
+
+    broadcast_rows = ShopLake.from_folder(spark, small_folder).wide().collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        wide = ShopLake.from_folder(spark, small_folder).wide()
+        plan = _plan(wide)
+        shuffled_rows = wide.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert sorted(map(tuple, broadcast_rows), key=repr) == sorted(map(tuple, shuffled_rows), key=repr)
