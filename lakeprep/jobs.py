@@ -300,6 +300,11 @@ def top_customers_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers_by_quantity(_wide(spark, folder))
 
 
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched customers ranked by their total paid amount."""
+    return reports.top_customers(_wide(spark, folder), "monto")
+
+
 def daily_paid_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_paid_revenue(_wide(spark, folder))
 
@@ -400,10 +405,10 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_carts_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the carts into a keyed table in four batches; each id keeps its latest version."""
+    """Merge the carts into a keyed table in two batches; each id keeps its latest version."""
     table = latest.LatestTable(new_work_dir(spark, "carts-latest"), latest.CART_VERSION_SPEC)
     carts = _table(spark, folder, CARTS)
-    for batch in latest.split_batches(carts, 4):
+    for batch in latest.split_batches(carts, 2):
         table.merge(batch)
     return table.read(spark)
 

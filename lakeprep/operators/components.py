@@ -3,7 +3,7 @@
 Min-label propagation with pointer jumping: every node starts labelled with itself; each round
 a node takes the smallest label among itself and its neighbours, then jumps to the label its
 label had in the previous round. Rounds are joins and grouped minimums (partial aggregation absorbs high-degree nodes),
-so nothing larger than one count per round reaches the driver. The label table is checkpointed
+so nothing larger than one sum per round reaches the driver. The label table is checkpointed
 to the shared folder every round, which keeps the plan short and the job restartable.
 """
 
@@ -33,25 +33,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .checkpoint()
     )
     labels = known.select("node", F.col("node").alias("component")).checkpoint()
+    total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         offers = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "component"
         )
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
         previous = labels.select(F.col("node").alias("_via"), F.col("component").alias("_via_component"))
-        jumped = (
+        labels = (
             smallest.join(previous, F.col("component") == F.col("_via"), "left")
             .select("node", F.least("component", "_via_component").alias("component"))
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        # Labels never grow, so an unchanged sum means no label changed this round.
+        new_total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
