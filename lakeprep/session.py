@@ -24,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = warehouse.rstrip("/") + "/_lakeprep_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    return (sc.getCheckpointDir() or path).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
