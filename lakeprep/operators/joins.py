@@ -1,10 +1,11 @@
 """Left lookup joins of a fact table to a dimension, without column-name collisions.
 
 Strategy: a dimension is broadcast only when a measured upper bound of its size is below the
-session's broadcast threshold. Otherwise the join is left to Spark's sort-merge join, where
-adaptive execution splits skewed partitions at run time (for a left outer join the fact side,
-which holds the hot keys, can be split), and may still switch to a broadcast once the real
-shuffle sizes are known. NULL foreign keys never match; they simply keep their fact row.
+session's broadcast threshold. Otherwise the join is a sort-merge join on the key plus a salt:
+fact rows whose key is hot (or NULL) are spread over several salt values by a hash of the row,
+and the dimension rows of hot keys are repeated once per salt value, so no single task receives
+a hot key's rows. The salt is a deterministic hash, so a recomputed task produces the same rows.
+Adaptive execution still coalesces partitions and may switch to a broadcast at run time.
 """
 
 from __future__ import annotations
@@ -50,6 +51,47 @@ def can_broadcast(df: DataFrame, size_bound: int | None = None) -> bool:
     return bound <= limit
 
 
+def hot_keys(df: DataFrame, column: str, rows_per_task: int) -> dict[object, int]:
+    """Keys of ``column`` on more than ``rows_per_task`` rows, with the number of salt values each
+    needs so that every salted share stays under ``rows_per_task`` rows. NULL counts as a key.
+
+    One grouped count with partial aggregation; the answer has at most ``rows / rows_per_task``
+    keys, so it is small by construction.
+    """
+    counts = df.groupBy(qcol(column)).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > rows_per_task)
+    return {r[0]: int(-(-r["rows"] // rows_per_task)) for r in counts.collect()}
+
+
+def _salted_join(fact: DataFrame, right: DataFrame, fk: str, joined_key: str, salts: dict[object, int]) -> DataFrame:
+    spark = fact.sparkSession
+    key_type = dict(right.dtypes)[joined_key]
+    keyed = [(k, n) for k, n in salts.items() if k is not None]
+    spread = spark.createDataFrame(keyed, f"_hot {key_type}, _salts int")
+    # Salt values per fact row: from the small table of hot keys (broadcast, so no shuffle), the
+    # NULL key's own count, or a single value for every other key.
+    salted_fact = (
+        fact.withColumn("_row_hash", F.xxhash64(*[qcol(c) for c in fact.columns]))
+        .join(F.broadcast(spread), qcol(fk) == F.col("_hot"), "left")
+        .withColumn(
+            "_salt",
+            F.pmod(
+                F.col("_row_hash"),
+                F.when(qcol(fk).isNull(), F.lit(salts.get(None, 1))).otherwise(F.coalesce("_salts", F.lit(1))).cast("long"),
+            ),
+        )
+        .drop("_row_hash", "_hot", "_salts")
+    )
+    repeated = (
+        right.join(F.broadcast(spread), qcol(joined_key) == F.col("_hot"), "left")
+        .withColumn("_dim_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)).cast("long") - 1)))
+        .drop("_hot", "_salts")
+    )
+    joined = salted_fact.join(
+        repeated, (qcol(fk) == qcol(joined_key)) & (F.col("_salt") == F.col("_dim_salt")), "left"
+    )
+    return joined.drop("_salt", "_dim_salt")
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -59,6 +101,7 @@ def lookup_join(
     merge: Iterable[str] = (),
     broadcast: bool | None = None,
     size_bound: int | None = None,
+    salts: dict[object, int] | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` to ``fact`` on ``fact[fk] == dim[key]``.
 
@@ -66,13 +109,18 @@ def lookup_join(
     (case-insensitively) a column already in ``fact`` get ``suffix``. Columns listed in
     ``merge`` are then filled: the fact's value wins and the dimension's fills its NULLs, and
     the suffixed twins are dropped. Every fact row survives; a key on k dimension rows gives k
-    rows. ``broadcast=None`` decides by measured size (see :func:`can_broadcast`).
+    rows. ``broadcast=None`` decides by measured size (see :func:`can_broadcast`). Without a
+    broadcast, ``salts`` (from :func:`hot_keys`) spreads hot and NULL keys over several tasks.
     """
     renamed = suffix_collisions(dim, fact.columns, suffix, always=[key])
     joined_key = next(c for c in renamed.columns if c.lower() == (key + suffix).lower())
     if broadcast is None:
         broadcast = can_broadcast(dim, size_bound)
-    right = F.broadcast(renamed) if broadcast else renamed
-    out = fact.join(right, qcol(fk) == qcol(joined_key), "left")
+    if broadcast:
+        out = fact.join(F.broadcast(renamed), qcol(fk) == qcol(joined_key), "left")
+    elif salts:
+        out = _salted_join(fact, renamed, fk, joined_key, salts)
+    else:
+        out = fact.join(renamed, qcol(fk) == qcol(joined_key), "left")
     merge = list(merge)
     return fill_from_columns(out, merge, suffix) if merge else out

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeprep.operators.joins import lookup_join, size_bound_bytes
+from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join, size_bound_bytes
 from lakeprep.plans.recipes import Cleaned, clean_table
 from lakeprep.plans.shop import CARTS, RECIPES, TABLES, WIDE_JOINS, JoinSpec
 from lakeprep.session import new_work_dir
@@ -93,15 +93,30 @@ class ShopLake:
             self._bounds[table] = size_bound_bytes(source.select(*[f"`{c}`" for c in cleaned.source_columns]))
         return self._bounds[table]
 
+    def join_salts(self, foreign_key: str) -> dict[object, int]:
+        """Hot values of a cart foreign key and how many salt values each needs.
+
+        A value is hot when it holds more than half of an average shuffle partition's carts. The
+        counts come from the stored carts' key column (a pruned scan and a partial aggregate);
+        cleaning only removes copies, so they bound the cleaned counts.
+        """
+        carts = self.cleaned(CARTS)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        rows = carts.profiled_rows or self.source(CARTS).count()
+        return hot_keys(self.source(CARTS), foreign_key, max(1, rows // (2 * partitions)))
+
     def join_dimension(self, fact: DataFrame, spec: JoinSpec) -> DataFrame:
         dim = self.cleaned(spec.dimension).df
+        bound = self.dimension_size_bound(spec.dimension)
+        broadcast = can_broadcast(dim, bound)
         return lookup_join(
             fact,
             dim,
             spec.foreign_key,
             spec.suffix,
             merge=spec.merge,
-            size_bound=self.dimension_size_bound(spec.dimension),
+            broadcast=broadcast,
+            salts=None if broadcast else self.join_salts(spec.foreign_key),
         )
 
     def wide(self, joins: tuple[JoinSpec, ...] = WIDE_JOINS) -> DataFrame:

@@ -134,3 +134,19 @@ def test_share_of_total_counts_null_as_a_group(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
     got = {r["k"]: (r["count"], r["porcentaje"]) for r in share_of_total(df, "k").collect()}
     assert got == {"a": (2, 50.0), None: (1, 25.0), "b": (1, 25.0)}
+
+
+def test_salted_join_spreads_hot_and_null_keys_without_changing_rows(spark):
+    from lakeprep.operators.joins import hot_keys
+
+    # Made-up skewed facts: key 1 holds a third of the rows, and a sixth have no key.
+    facts = [(i, 1 if i % 3 == 0 else (None if i % 6 == 1 else i % 50 + 2)) for i in range(600)]
+    fact = spark.createDataFrame(facts, "id long, fk long")
+    dim = spark.createDataFrame([(1, "hot"), (1, "hot twin"), (7, "seven"), (None, "no key")], "id long, label string")
+    salts = hot_keys(fact, "fk", 40)
+    assert salts[1] == 5 and salts[None] == 3
+    salted = lookup_join(fact, dim, "fk", "_D", broadcast=False, salts=salts)
+    plain = lookup_join(fact, dim, "fk", "_D", broadcast=False)
+    assert salted.columns == plain.columns == ["id", "fk", "id_D", "label"]
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert salted.count() == 600 + 200

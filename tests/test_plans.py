@@ -33,7 +33,7 @@ def test_rankings_use_a_bounded_top_k(spark, small_folder):
         assert "TakeOrderedAndProject" in plan
 
 
-def test_wide_table_without_broadcasts_sorts_and_merges_to_the_same_rows(spark, small_folder):
+def test_wide_table_without_broadcasts_salts_and_merges_to_the_same_rows(spark, small_folder):
     from lakeprep.plans.wide import ShopLake
 
     broadcast_rows = ShopLake.from_folder(spark, small_folder).wide().collect()
@@ -48,5 +48,6 @@ def test_wide_table_without_broadcasts_sorts_and_merges_to_the_same_rows(spark,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    # Dimensions are sort-merge joined on key and salt; only the small hot-key tables are broadcast.
+    assert "SortMergeJoin" in plan and "_dim_salt" in plan
     assert sorted(map(tuple, broadcast_rows), key=repr) == sorted(map(tuple, shuffled_rows), key=repr)
