@@ -23,10 +23,13 @@ def dedupe_rows(stream: DataFrame, columns: Sequence[str] | None = None) -> Data
     """Drop rows equal (NULL equal to NULL) to a row seen earlier in the stream.
 
     The state keeps two independent 64- and 32-bit hashes of each distinct row instead of the
-    row itself, so it costs a few bytes per distinct row however wide the rows are.
+    row itself, so it costs a few bytes per distinct row however wide the rows are. Spark's hash
+    functions skip NULL values, so the row's pattern of NULLs is hashed too: without it, a row
+    with NULL in one column and a value in the next would hash like its mirror image.
     """
     cols = [qcol(c) for c in (columns or stream.columns)]
-    keyed = stream.withColumn(ROW_KEY[0], F.xxhash64(*cols)).withColumn(ROW_KEY[1], F.hash(*cols))
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    keyed = stream.withColumn(ROW_KEY[0], F.xxhash64(nulls, *cols)).withColumn(ROW_KEY[1], F.hash(nulls, *cols))
     return keyed.dropDuplicates(list(ROW_KEY)).drop(*ROW_KEY)
 
 

@@ -11,7 +11,13 @@ from lakeprep.plans.shop import CARTS, PAYMENT_STATUSES
 from lakeprep.plans.wide import ShopLake
 from lakeprep.session import new_work_dir
 from lakeprep.sources.csv import read_csv
-from lakeprep.streaming import land_stream, stream_carts_to_wide, stream_latest_versions, stream_payment_status_counts
+from lakeprep.streaming import (
+    dedupe_rows,
+    land_stream,
+    stream_carts_to_wide,
+    stream_latest_versions,
+    stream_payment_status_counts,
+)
 from lakeprep.streaming.land import string_schema
 
 
@@ -87,3 +93,10 @@ def test_streamed_wide_table_equals_the_batch_wide_table(spark, small_folder):
     assert streamed.columns == batch.columns
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_row_keys_tell_apart_rows_whose_nulls_sit_in_different_columns(spark):
+    rows = spark.createDataFrame([(5, None), (None, 5), (5, None)], "a long, b long")
+    deduplicated = dedupe_rows(rows)
+    assert deduplicated.columns == ["a", "b"]
+    assert sorted(map(tuple, deduplicated.collect()), key=repr) == [(5, None), (None, 5)]
