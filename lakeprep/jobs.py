@@ -357,6 +357,17 @@ def payment_delay_by_method(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_delay_by_method(_wide(spark, folder))
 
 
+def delivery_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from payment to delivery per cleaned courier and province, over distinct carts."""
+    return reports.delivery_lead_time(rows.distinct_rows(_table(spark, folder, CARTS)))
+
+
+def coupon_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid share and mean paid ticket of distinct carts with and without a coupon."""
+    carts = rows.distinct_rows(_table(spark, folder, CARTS))
+    return reports.coupon_effect(carts, _table(spark, folder, PAYMENT_STATUSES))
+
+
 def courier_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw courier spellings behind each cleaned courier name."""
     return audits.spelling_variants(_table(spark, folder, CARTS), "courier", text.upper_trim)

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.dates import month_start
+from lakeprep.functions.dates import epoch_seconds_to_date, month_start
 from lakeprep.functions.numeric import SUM_TYPE, exact_avg, exact_sum, percent, round_half_up
 from lakeprep.operators.aggregates import group_count, group_sum, rank_top_k, share_of_total, top_k
+from lakeprep.functions.text import upper_trim
 from lakeprep.operators.columns import filter_equals
+from lakeprep.operators.joins import lookup_join
 from lakeprep.plans.shop import PAID_LABEL, PAYMENT_STATUS_LABEL
 from lakeprep.sources.sql import run_sql
 
@@ -277,3 +279,43 @@ def payment_delay_by_method(wide: DataFrame) -> DataFrame:
             F.max(days).cast("bigint").alias("max_days"),
         )
     )
+
+
+def delivery_lead_time(carts: DataFrame) -> DataFrame:
+    """Days from payment to delivery of delivered carts, per cleaned courier and province.
+
+    Works on the distinct rows of the stored cart export, because the delivery time is not kept
+    in the wide table. Dates are UTC calendar dates of the epoch columns.
+    """
+    paid_on = epoch_seconds_to_date("fecha_pago")
+    delivered_on = epoch_seconds_to_date("fecha_entrega")
+    days = F.datediff(delivered_on, paid_on)
+    return (
+        carts.select("courier", "provincia", "fecha_pago", "fecha_entrega")
+        .where(F.col("fecha_pago").isNotNull() & F.col("fecha_entrega").isNotNull())
+        .groupBy(upper_trim("courier").alias("courier"), upper_trim("provincia").alias("provincia"))
+        .agg(
+            F.count(F.lit(1)).alias("carts"),
+            round_half_up(F.avg(days)).alias("avg_days"),
+            F.max(days).cast("bigint").alias("max_days"),
+        )
+    )
+
+
+def coupon_effect(carts: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Paid share and mean paid USD ticket of distinct carts with and without a coupon code.
+
+    The coupon column is mostly empty, so cleaning drops it from the wide table; this report reads
+    the stored export, decodes the payment status through a broadcast of the (size-checked)
+    status table and compares the two groups.
+    """
+    labels = statuses.select(F.col("id").alias("_status"), F.col("estado").alias("_label"))
+    decoded = lookup_join(
+        carts.select("codigo_cupon", "estado_pago", "monto_DLS"), labels, "estado_pago", "", key="_status"
+    )
+    is_paid = F.coalesce(F.col("_label") == F.lit(PAID_LABEL), F.lit(False))
+    return decoded.groupBy(F.col("codigo_cupon").isNotNull().alias("with_coupon")).agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.count_if(is_paid).alias("paid"),
+        exact_avg(F.when(is_paid, F.col("monto_DLS"))).alias("avg_paid_usd"),
+    ).select("with_coupon", "carts", "paid", percent("paid", "carts").alias("paid_pct"), "avg_paid_usd")
