@@ -34,3 +34,19 @@ def exact_avg(c: Column | str, scale: int = 3) -> Column:
 def percent(part: Column | str, whole: Column | str, scale: int = 3) -> Column:
     """``100 * part / whole`` rounded half up; NULL when ``whole`` is 0 (never raises under ANSI)."""
     return F.round(F.try_divide(_col(part) * F.lit(100.0), _col(whole)), scale)
+
+
+def plain_number_text(c: Column | str) -> Column:
+    """A floating-point value as text without an exponent where Spark's default would use one.
+
+    Spark writes doubles of 10^7 and more as ``1.2099853E7``; CSV readers and people expect
+    ``12099853.33``. Values from 10^7 up to 10^28 are printed through an exact decimal (the
+    double's shortest decimal text) with trailing zeros removed; everything else, including NaN
+    and infinities, keeps Spark's own text.
+    """
+    col = _col(c)
+    default = col.cast("string")
+    exact = col.try_cast(T.DecimalType(38, 10)).cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", ".0")
+    large = (F.abs(col) >= F.lit(1e7)) & (F.abs(col) < F.lit(1e28))
+    return F.when(large, F.coalesce(trimmed, default)).otherwise(default)

@@ -16,9 +16,14 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def shared_expressions() -> str:
+    """The common table expressions every statement may use (without the leading ``WITH``)."""
+    return _read(SHARED).strip()
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> complete DuckDB SQL (the shared expressions prefixed to each query)."""
-    shared = _read(SHARED).strip()
+    shared = shared_expressions()
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql") and entry.name != f"{SHARED}.sql":

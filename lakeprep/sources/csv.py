@@ -2,7 +2,9 @@
 
 Spark's CSV defaults shape the data and are kept on purpose: the writer strips leading and
 trailing white space from every value, an empty field reads back as NULL, and the text ``NULL``
-stays text. Extra reader and writer options pass straight through.
+stays text. Floating-point columns are written as plain decimal text (no exponent). Extra reader
+and writer options pass straight through (for example ``multiLine="true"`` to read quoted
+values that span lines, at the cost of reading each file in one task).
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.numeric import plain_number_text
+
 
 def read_csv(
     spark: SparkSession,
@@ -48,8 +52,15 @@ def widen_integers(df: DataFrame) -> DataFrame:
     return df.withColumns(changes) if changes else df
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", **options: str) -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", plain_numbers: bool = True, **options: str) -> None:
     """Replace ``path`` with a headed CSV directory of ``df`` (one file per partition)."""
+    if plain_numbers:
+        floats = {
+            f.name: plain_number_text(F.col(f"`{f.name}`"))
+            for f in df.schema.fields
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        }
+        df = df.withColumns(floats) if floats else df
     writer = df.write.mode("overwrite").option("header", "true").option("sep", sep)
     for key, value in options.items():
         writer = writer.option(key, value)

@@ -84,3 +84,11 @@ def test_exact_sum_rounds_and_keeps_all_null_groups_null(spark):
 def test_percent_of_zero_is_null(spark):
     df = spark.createDataFrame([(1, 3), (1, 0)], "p long, w long")
     assert [r[0] for r in df.select(percent("p", "w")).collect()] == [33.333, None]
+
+
+def test_plain_number_text_never_uses_an_exponent_for_large_values(spark):
+    from lakeprep.functions.numeric import plain_number_text
+
+    values = [12099853.33, 10000000.0, 9723.8, 100.0, 0.0, -25000000.5, 1.5e30, float("nan"), None]
+    got = [r[0] for r in one_column(spark, values, "double").select(plain_number_text("v")).collect()]
+    assert got == ["12099853.33", "10000000.0", "9723.8", "100.0", "0.0", "-25000000.5", "1.5E30", "NaN", None]
