@@ -24,14 +24,23 @@ _ROW_OVERHEAD = 16
 _FIELD_BYTES = 8
 
 
-def size_bound_bytes(df: DataFrame) -> int:
+def size_bound_bytes(df: DataFrame, cap: int | None = None) -> int:
     """An upper bound of the in-memory size of ``df``, measured with one aggregate.
 
     Every field is charged 8 bytes plus, for strings and binaries, its length rounded up to a
     word, the way Spark lays out rows. Bound the source table instead of a cleaned one (cleaning
     only removes rows and columns) to avoid running the cleaning plan twice.
+
+    With a ``cap``, a table that has more rows than could ever fit under it is recognised from a
+    limited count that stops reading early, and ``cap + 1`` is returned; so checking a huge table
+    costs about as much as reading ``cap / row overhead`` rows, not the whole table.
     """
-    parts = [F.lit(_ROW_OVERHEAD + _FIELD_BYTES * len(df.columns))]
+    row_floor = _ROW_OVERHEAD + _FIELD_BYTES * len(df.columns)
+    if cap is not None:
+        most_rows = cap // row_floor + 1
+        if df.limit(most_rows).count() >= most_rows:
+            return cap + 1
+    parts = [F.lit(row_floor)]
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.ceil(F.octet_length(qcol(f.name)) / 8) * 8, F.lit(0)))
@@ -47,7 +56,7 @@ def can_broadcast(df: DataFrame, size_bound: int | None = None) -> bool:
     limit = broadcast_limit_bytes(df.sparkSession)
     if limit < 0:
         return False
-    bound = size_bound if size_bound is not None else size_bound_bytes(df)
+    bound = size_bound if size_bound is not None else size_bound_bytes(df, cap=limit)
     return bound <= limit
 
 

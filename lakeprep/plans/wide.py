@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join, size_bound_bytes
 from lakeprep.plans.recipes import Cleaned, clean_table
 from lakeprep.plans.shop import CARTS, RECIPES, TABLES, WIDE_JOINS, JoinSpec
-from lakeprep.session import new_work_dir
+from lakeprep.session import broadcast_limit_bytes, new_work_dir
 from lakeprep.sources.csv import read_csv
 from lakeprep.sources.layout import Layout
 from lakeprep.sources.parquet import read_parquet, write_parquet
@@ -85,12 +85,15 @@ class ShopLake:
         """Bytes bound of a cleaned dimension, measured on the source columns it keeps.
 
         Cleaning only removes rows and columns, so the source restricted to the surviving
-        columns bounds the cleaned table, and measuring it needs no shuffle.
+        columns bounds the cleaned table, and measuring it needs no shuffle. Measuring stops
+        early (and reports "too large") once the table has more rows than could fit under the
+        session's broadcast threshold.
         """
         if table not in self._bounds:
             cleaned = self.cleaned(table)
             source = self.source(table)
-            self._bounds[table] = size_bound_bytes(source.select(*[f"`{c}`" for c in cleaned.source_columns]))
+            kept = source.select(*[f"`{c}`" for c in cleaned.source_columns])
+            self._bounds[table] = size_bound_bytes(kept, cap=max(broadcast_limit_bytes(self.spark), 0))
         return self._bounds[table]
 
     def join_salts(self, foreign_key: str) -> dict[object, int]:

@@ -150,3 +150,13 @@ def test_salted_join_spreads_hot_and_null_keys_without_changing_rows(spark):
     assert salted.columns == plain.columns == ["id", "fk", "id_D", "label"]
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert salted.count() == 600 + 200
+
+
+def test_size_bound_stops_early_for_tables_over_the_cap(spark):
+    from lakeprep.operators.joins import size_bound_bytes
+
+    df = spark.range(10000).selectExpr("id", "cast(id as string) as s")
+    exact = size_bound_bytes(df)
+    assert exact >= 10000 * 32
+    assert size_bound_bytes(df, cap=exact) == exact
+    assert size_bound_bytes(df, cap=1000) == 1001
