@@ -9,8 +9,8 @@ ML. Target encoding keeps the model to a dozen weights whatever the number of di
 so rare provinces or campaigns cannot be over-fitted, and each encoding is a grouped aggregate
 joined back by value (the encodings are small and broadcast only behind a size check).
 
-Which attributes enter the model is decided on the training rows alone: starting from the
-payment method, each further attribute is kept only if it raises the ROC area by a clear margin
+Which attributes enter the model is decided on the training rows alone: next to the payment
+method, each further attribute is kept only if adding it raises the ROC area by a clear margin
 in both of two folds of the training rows (split by a second hash of the cart id).
 Attributes that carry no signal therefore cannot add noise to the scores; with the payment
 method alone the model ranks carts exactly as the payment method's paid share does.
@@ -22,6 +22,7 @@ ROC area is reported next to that of the baseline, the payment method's paid sha
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -88,7 +89,7 @@ def _encode(data: DataFrame, train: DataFrame, column: str, prior: float) -> Dat
 
 def _fit(rows: DataFrame, columns: list[str]):
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(assembler.transform(rows))
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30).fit(assembler.transform(rows))
     return assembler, model
 
 
@@ -106,7 +107,7 @@ def _encode_all(data: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def select_groups(train: DataFrame) -> list[str]:
-    """Forward selection of attribute groups by two-fold validation ROC area on training rows.
+    """Attribute groups that add to the payment method, by two-fold validation ROC area.
 
     Each fold's encodings come from its fitting half only, so a validation row's own label never
     leaks into its features.
@@ -120,14 +121,15 @@ def select_groups(train: DataFrame) -> list[str]:
         columns = [c for g in groups for c in GROUPS[g]]
         return [_auc(*_fit(fit_rows, columns), check) for fit_rows, check in folds]
 
-    chosen = ["formapago"]
-    best = fold_aucs(chosen)
-    for group in GROUPS:
-        if group in chosen:
-            continue
-        aucs = fold_aucs([*chosen, group])
-        if all(a >= b + MIN_GAIN for a, b in zip(aucs, best)):
-            chosen, best = [*chosen, group], aucs
+    # Each candidate is scored next to the payment method alone; the fits are independent jobs,
+    # submitted together so Spark runs them side by side.
+    base = fold_aucs(["formapago"])
+    candidates = [g for g in GROUPS if g != "formapago"]
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        scored = dict(zip(candidates, pool.map(lambda g: fold_aucs(["formapago", g]), candidates)))
+    chosen = ["formapago"] + [
+        g for g in candidates if all(a >= b + MIN_GAIN for a, b in zip(scored[g], base))
+    ]
     for fit_rows, check in folds:
         fit_rows.unpersist()
         check.unpersist()
