@@ -15,6 +15,7 @@ from lakeprep.functions.numeric import percent
 from lakeprep.functions.text import email_status
 from lakeprep.operators.aggregates import group_count
 from lakeprep.operators.columns import qcol
+from lakeprep.operators.joins import can_broadcast, lookup_join
 from lakeprep.operators.profile import null_counts
 from lakeprep.plans.shop import CARTS, DIMENSIONS, TABLES, WIDE_JOINS
 from lakeprep.plans.wide import ShopLake
@@ -65,8 +66,9 @@ def orphan_key_report(lake: ShopLake) -> DataFrame:
     number of distinct such keys.
 
     The cart table is scanned once: each dimension contributes its distinct ids (a unique key, so
-    the left joins never multiply rows) and a match flag; the six (dimension, key, flags) facts
-    per cart are then stacked and aggregated together.
+    the left joins never multiply rows) and a match flag, joined like the wide table's dimensions
+    (broadcast under the size bound, otherwise salted on hot keys); the six (dimension, key,
+    flags) facts per cart are then stacked and aggregated together.
     """
     carts = lake.cleaned(CARTS).df
     facts = carts.select(*[spec.foreign_key for spec in WIDE_JOINS])
@@ -74,7 +76,10 @@ def orphan_key_report(lake: ShopLake) -> DataFrame:
         dim = lake.cleaned(spec.dimension).df
         ids = dim.select(F.col("id").alias(f"_id{i}")).where(F.col(f"_id{i}").isNotNull()).distinct()
         ids = ids.withColumn(f"_hit{i}", F.lit(True))
-        facts = facts.join(ids, F.col(spec.foreign_key) == F.col(f"_id{i}"), "left").drop(f"_id{i}")
+        broadcast = can_broadcast(ids, lake.dimension_size_bound(spec.dimension))
+        salts = None if broadcast else lake.join_salts(spec.foreign_key)
+        facts = lookup_join(facts, ids, spec.foreign_key, "", key=f"_id{i}", broadcast=broadcast, salts=salts)
+        facts = facts.drop(f"_id{i}")
     stacked = facts.select(
         F.inline(
             F.array(
