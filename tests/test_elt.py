@@ -51,3 +51,26 @@ def test_inferred_raw_types_are_widened(spark, small_folder):
     inferred = dict(read_csv(spark, path, infer=True).dtypes)
     assert inferred["id"] == "bigint" and inferred["monto"] == "double"
     assert inferred["fecha"] == "string" and inferred["telefono"] == "string"
+
+
+def test_landing_trims_keeps_null_text_and_reads_each_delimiter(spark):
+    # A hand-written origin export: a padded value, an empty field, the text NULL and a comma
+    # inside a ';'-separated file.
+    layout = Layout(new_work_dir(spark, "test-land-edges"))
+    origin = layout.origin("shop_formapago")
+    lines = ["id;formapago;nota", '1;  pad ;', "2;NULL;a,b"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(origin)
+    counts = elt.land_raw(spark, layout, tables=("shop_formapago",)).collect()
+    assert [(r["table_name"], r["rows"], r["columns"]) for r in counts] == [("shop_formapago", 2, 3)]
+    raw = sorted(tuple(r) for r in read_csv(spark, layout.raw("shop_formapago")).collect())
+    assert raw == [("1", "pad", None), ("2", "NULL", "a,b")]
+
+
+def test_inference_reads_leading_zeros_as_numbers_and_keeps_commas_as_text(spark):
+    path = new_work_dir(spark, "test-infer-edges")
+    lines = ["code,amount,day", '007,"1,5",2020-01-02', "010,2,2020-01-03"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    df = read_csv(spark, path, infer=True)
+    types = dict(df.dtypes)
+    assert types["code"] == "bigint" and types["amount"] == "string" and types["day"] == "date"
+    assert sorted(r["code"] for r in df.collect()) == [7, 10]
