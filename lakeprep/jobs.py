@@ -368,6 +368,11 @@ def coupon_effect(spark: SparkSession, folder: str) -> DataFrame:
     return reports.coupon_effect(carts, _table(spark, folder, PAYMENT_STATUSES))
 
 
+def payment_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Carts whose payment status changed between first and latest version, per status pair."""
+    return reports.payment_status_transitions(_table(spark, folder, CARTS), _table(spark, folder, PAYMENT_STATUSES))
+
+
 def courier_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw courier spellings behind each cleaned courier name."""
     return audits.spelling_variants(_table(spark, folder, CARTS), "courier", text.upper_trim)

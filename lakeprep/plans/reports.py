@@ -319,3 +319,31 @@ def coupon_effect(carts: DataFrame, statuses: DataFrame) -> DataFrame:
         F.count_if(is_paid).alias("paid"),
         exact_avg(F.when(is_paid, F.col("monto_DLS"))).alias("avg_paid_usd"),
     ).select("with_coupon", "carts", "paid", percent("paid", "carts").alias("paid_pct"), "avg_paid_usd")
+
+
+def payment_status_transitions(carts: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Carts whose payment status changed between their first and their latest version.
+
+    Versions of a cart share its id; they are ordered like the latest-version table orders them
+    (status-change time, then payment status, order status, payment time and amount, NULL lowest).
+    Per (first status, latest status) pair: the number of carts and the mean and longest hours
+    between the two versions. One grouped aggregate per cart id (a hot id is pre-aggregated before
+    the shuffle), then a small grouping of the changed carts.
+    """
+    labels = statuses.select(F.col("id").alias("_status"), F.col("estado").alias("_label"))
+    decoded = lookup_join(
+        carts.select("id", "estado_fecha", "estado_pago", "estado", "fecha_pago", "monto"),
+        labels,
+        "estado_pago",
+        "",
+        key="_status",
+    )
+    version = F.struct("estado_fecha", "estado_pago", "estado", "fecha_pago", "monto", "_label")
+    per_cart = decoded.groupBy("id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    changed = per_cart.where(~F.col("first._label").eqNullSafe(F.col("last._label")))
+    hours = (F.col("last.estado_fecha") - F.col("first.estado_fecha")) / F.lit(3600.0)
+    return changed.groupBy(F.col("first._label").alias("from_status"), F.col("last._label").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("carts"),
+        round_half_up(F.avg(hours)).alias("avg_hours"),
+        round_half_up(F.max(hours)).alias("max_hours"),
+    )
