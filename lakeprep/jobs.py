@@ -373,6 +373,11 @@ def payment_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_status_transitions(_table(spark, folder, CARTS), _table(spark, folder, PAYMENT_STATUSES))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid USD of customers in their first twelve months, by sign-up month."""
+    return reports.customer_lifetime_value(_wide(spark, folder), _table(spark, folder, CUSTOMERS))
+
+
 def courier_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw courier spellings behind each cleaned courier name."""
     return audits.spelling_variants(_table(spark, folder, CARTS), "courier", text.upper_trim)

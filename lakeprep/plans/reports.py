@@ -347,3 +347,35 @@ def payment_status_transitions(carts: DataFrame, statuses: DataFrame) -> DataFra
         round_half_up(F.avg(hours)).alias("avg_hours"),
         round_half_up(F.max(hours)).alias("max_hours"),
     )
+
+
+def customer_lifetime_value(wide: DataFrame, customers: DataFrame, months: int = 12) -> DataFrame:
+    """Paid USD of matched customers in their first ``months`` months, by sign-up month.
+
+    Sign-up is each customer id's earliest ``created`` time (UTC). Paid carts count when their
+    creation date falls in ``[sign-up date, sign-up date + months)``. Per sign-up month: customers
+    (ids signed up), buyers (ids with such a paid cart), usd (their paid USD, exact decimals
+    rounded half up) and usd_per_customer. Paid rows are first summed per customer and month of
+    purchase (partial aggregation absorbs the guest account), then joined to one sign-up row per
+    customer.
+    """
+    first_seen = F.min(F.unix_seconds(F.col("created").cast("timestamp")))
+    signup = customers.where(F.col("created").isNotNull()).groupBy("id").agg(
+        epoch_seconds_to_date(first_seen).alias("signup")
+    )
+    spend = (
+        paid(wide)
+        .where(F.col("id_ShCli").isNotNull() & F.col("fecha").isNotNull())
+        .groupBy("id_cliente", "fecha")
+        .agg(F.sum(F.col("monto_DLS").cast(SUM_TYPE)).alias("usd"))
+    )
+    joined = spend.join(signup, spend["id_cliente"] == signup["id"])
+    window = (F.col("fecha") >= F.col("signup")) & (F.col("fecha") < F.add_months("signup", months))
+    per_customer = joined.where(window).groupBy("id").agg(F.sum("usd").alias("usd"))
+    cohorts = signup.join(per_customer, "id", "left").groupBy(month_start("signup").alias("signup_month"))
+    return cohorts.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("usd").alias("buyers"),
+        F.round(F.sum("usd"), 3).cast("double").alias("usd"),
+        F.round(F.coalesce(F.sum("usd"), F.lit(0)) / F.count(F.lit(1)), 3).cast("double").alias("usd_per_customer"),
+    )
