@@ -3,8 +3,11 @@
 Min-label propagation with pointer jumping: every node starts labelled with itself; each round
 a node takes the smallest label among itself and its neighbours, then jumps to the label its
 label had in the previous round. Rounds are joins and grouped minimums (partial aggregation absorbs high-degree nodes),
-so nothing larger than one sum per round reaches the driver. The label table is checkpointed
-to the shared folder every round, which keeps the plan short and the job restartable.
+so nothing larger than one sum per round reaches the driver. Both joins of a round are lookups
+of a label by node and use :func:`lookup_join`: a size-checked broadcast, or a merge join salted
+on hot nodes (a node that a third of all edges point to is spread over many tasks). The label
+table is checkpointed to the shared folder every round, which keeps the plan short and the job
+restartable.
 """
 
 from __future__ import annotations
@@ -12,9 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join
 from lakeprep.session import shared_dir
 
 
+def _label_lookup(fact: DataFrame, labels: DataFrame, fk: str, key: str, rows_per_task: int) -> DataFrame:
+    broadcast = can_broadcast(labels)
+    salts = None if broadcast else hot_keys(fact, fk, rows_per_task)
+    return lookup_join(fact, labels, fk, "", key=key, broadcast=broadcast, salts=salts)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
@@ -33,15 +43,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .checkpoint()
     )
     labels = known.select("node", F.col("node").alias("component")).checkpoint()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows_per_task = max(1, links.count() // (2 * partitions))
     total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+        offers = _label_lookup(links, labels.withColumnRenamed("node", "_n"), "dst", "_n", rows_per_task).select(
             F.col("src").alias("node"), "component"
         )
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
         previous = labels.select(F.col("node").alias("_via"), F.col("component").alias("_via_component"))
         labels = (
-            smallest.join(previous, F.col("component") == F.col("_via"), "left")
+            _label_lookup(smallest, previous, "component", "_via", rows_per_task)
             .select("node", F.least("component", "_via_component").alias("component"))
             .checkpoint()
         )

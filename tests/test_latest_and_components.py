@@ -114,3 +114,22 @@ def test_star_graph_has_one_component(spark):
     nodes = spark.range(0, 2000).select(F.col("id").alias("node"))
     got = connected_components(nodes, edges).groupBy("component").count().collect()
     assert [(r["component"], r["count"]) for r in got] == [(0, 2000)]
+
+
+def test_components_without_broadcasts_salt_the_hub(spark):
+    # A hub that half of all edges point to, plus a chain, with broadcasting switched off so the
+    # label lookups take the salted merge path.
+    rng = random.Random(5)
+    nodes = list(range(400))
+    edges = [(i, 0) for i in range(1, 200)] + [(i, i + 1) for i in range(250, 300)]
+    edges += [(rng.choice(nodes), rng.choice(nodes)) for _ in range(40)]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = connected_components(
+            spark.createDataFrame([(n,) for n in nodes], "node long"),
+            spark.createDataFrame(edges, "src long, dst long"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert {r["node"]: r["component"] for r in got} == union_find(nodes, edges)
