@@ -6,8 +6,9 @@ label had in the previous round. Rounds are joins and grouped minimums (partial
 so nothing larger than one sum per round reaches the driver. Both joins of a round are lookups
 of a label by node and use :func:`lookup_join`: a size-checked broadcast, or a merge join salted
 on hot nodes (a node that a third of all edges point to is spread over many tasks). The label
-table is checkpointed to the shared folder every round, which keeps the plan short and the job
-restartable.
+table is written to the shared folder every round and read back, which keeps the plan short,
+resets the optimizer's size estimates (they would otherwise compound from round to round) and
+makes the job restartable.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join
-from lakeprep.session import shared_dir
+from lakeprep.session import new_work_dir
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back: a lineage cut."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _label_lookup(fact: DataFrame, labels: DataFrame, fk: str, key: str, rows_per_task: int) -> DataFrame:
@@ -32,17 +40,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     edges to unknown nodes are ignored). Returns ``node`` and ``component``.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    known = nodes.select("node").distinct().checkpoint()
+    known = _written(nodes.select("node").distinct(), "components-nodes")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = (
         both.where(F.col("src") != F.col("dst"))
         .join(known.withColumnRenamed("node", "src"), "src", "left_semi")
         .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")
         .distinct()
-        .checkpoint()
     )
-    labels = known.select("node", F.col("node").alias("component")).checkpoint()
+    links = _written(links, "components-links")
+    labels = known.select("node", F.col("node").alias("component"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows_per_task = max(1, links.count() // (2 * partitions))
     total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
@@ -52,10 +59,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
         previous = labels.select(F.col("node").alias("_via"), F.col("component").alias("_via_component"))
-        labels = (
-            _label_lookup(smallest, previous, "component", "_via", rows_per_task)
-            .select("node", F.least("component", "_via_component").alias("component"))
-            .checkpoint()
+        labels = _written(
+            _label_lookup(smallest, previous, "component", "_via", rows_per_task).select(
+                "node", F.least("component", "_via_component").alias("component")
+            ),
+            "components-labels",
         )
         # Labels never grow, so an unchanged sum means no label changed this round.
         new_total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]

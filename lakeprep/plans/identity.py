@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.components import connected_components
-from lakeprep.session import shared_dir
 
 GUEST_CUSTOMER_ID = 1
 
@@ -24,8 +23,7 @@ def customer_identity_clusters(customers: DataFrame, carts: DataFrame, guest_id:
     an address, each id is linked to the smallest id of the address, so an address used by a
     huge number of ids yields one edge per id, not a quadratic number of pairs.
     """
-    shared_dir(customers.sparkSession)
-    nodes = customers.select(F.col("id").alias("node")).where(F.col("node").isNotNull()).distinct().checkpoint()
+    nodes = customers.select(F.col("id").alias("node")).where(F.col("node").isNotNull()).distinct()
     own = customers.select(F.col("id").alias("node"), email_key("email").alias("key"))
     typed = carts.where(F.col("id_cliente") != F.lit(guest_id)).select(
         F.col("id_cliente").alias("node"), email_key("email").alias("key")
