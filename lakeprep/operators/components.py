@@ -27,8 +27,7 @@ def _written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _label_lookup(fact: DataFrame, labels: DataFrame, fk: str, key: str, rows_per_task: int) -> DataFrame:
-    broadcast = can_broadcast(labels)
+def _label_lookup(fact: DataFrame, labels: DataFrame, fk: str, key: str, broadcast: bool, rows_per_task: int) -> DataFrame:
     salts = None if broadcast else hot_keys(fact, fk, rows_per_task)
     return lookup_join(fact, labels, fk, "", key=key, broadcast=broadcast, salts=salts)
 
@@ -53,14 +52,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows_per_task = max(1, links.count() // (2 * partitions))
     total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+    # The label table keeps one row of two ids per node in every round, so its size is known now.
+    broadcast = can_broadcast(labels)
+    # Edges never change, so their hot endpoints are measured once.
+    link_salts = None if broadcast else hot_keys(links, "dst", rows_per_task)
     for _ in range(max_rounds):
-        offers = _label_lookup(links, labels.withColumnRenamed("node", "_n"), "dst", "_n", rows_per_task).select(
+        named = labels.withColumnRenamed("node", "_n")
+        offers = lookup_join(links, named, "dst", "", key="_n", broadcast=broadcast, salts=link_salts).select(
             F.col("src").alias("node"), "component"
         )
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
         previous = labels.select(F.col("node").alias("_via"), F.col("component").alias("_via_component"))
         labels = _written(
-            _label_lookup(smallest, previous, "component", "_via", rows_per_task).select(
+            _label_lookup(smallest, previous, "component", "_via", broadcast, rows_per_task).select(
                 "node", F.least("component", "_via_component").alias("component")
             ),
             "components-labels",
