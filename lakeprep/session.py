@@ -43,23 +43,29 @@ def broadcast_limit_bytes(spark: SparkSession) -> int:
     return int(text)
 
 
-def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+def recommended_conf(input_bytes: int | None = None, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
     """Session settings the jobs are designed for (pass them to ``SparkSession.builder.config``).
 
     Adaptive execution re-plans joins and aggregations from real shuffle sizes: it coalesces
     small partitions, turns a sort-merge join into a broadcast when one side turns out small,
-    and splits a skewed partition (a hot customer, product or NULL key) into several tasks.
-    Streaming de-duplication keeps one entry per distinct row, so its state belongs in RocksDB
-    rather than on the JVM heap.
+    and splits a skewed partition into several tasks (the joins also salt hot keys themselves).
+    The initial number of shuffle partitions follows the input size (``input_bytes``, e.g. the
+    size of the cart export) so that no partition has to hold more than ``partition_bytes``;
+    output files are capped in rows so a published table never has giant files. Streaming
+    de-duplication keeps one entry per distinct row, so its state belongs in RocksDB rather than
+    on the JVM heap.
     """
+    partitions = 2000 if input_bytes is None else max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.maxRecordsPerFile": "20000000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
