@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import jobs
 from lakeprep.plans import elt
@@ -28,7 +28,8 @@ def available_jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+        signature = inspect.signature(fn)
+        if list(signature.parameters) == ["spark", "folder"] and signature.return_annotation in ("DataFrame", DataFrame):
             out[name] = fn
     return out
 
