@@ -2,7 +2,7 @@
 
     python -m lakeprep list
     python -m lakeprep run top_campaigns --tables s3://lake/shop --out s3://lake/reports/top_campaigns
-    python -m lakeprep elt --root abfss://container@account.dfs.core.windows.net/shop
+    python -m lakeprep elt --root s3://lake/shop-elt
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows it when no output is given);
 ``elt`` lands the origin CSV exports under ``--root``, publishes the trusted wide table and its
