@@ -1,14 +1,15 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with itself; each round
-a node takes the smallest label among itself and its neighbours, then jumps to the label its
-label had in the previous round. Rounds are joins and grouped minimums (partial aggregation absorbs high-degree nodes),
-so nothing larger than one sum per round reaches the driver. Both joins of a round are lookups
-of a label by node and use :func:`lookup_join`: a size-checked broadcast, or a merge join salted
-on hot nodes (a node that a third of all edges point to is spread over many tasks). The label
-table is written to the shared folder every round and read back, which keeps the plan short,
-resets the optimizer's size estimates (they would otherwise compound from round to round) and
-makes the job restartable.
+Alternates two relinking steps until no edge changes. In the *large star* step every node links
+its larger neighbours to its smallest one; in the *small star* step it links its smaller
+neighbours, and itself, to the smallest. Both shorten paths from either end, so a long chain
+needs a number of rounds that grows with the logarithm of its length, and the edges end as one
+star around the smallest id of each component. There is no limit on the rounds.
+
+A step is a grouped minimum (partial aggregation absorbs high-degree nodes) and one lookup of
+that minimum per edge, through :func:`balanced_lookup`: a size-checked broadcast, or a merge join
+salted on hot nodes. Each round's edges are written to the shared folder, which keeps the plan
+short and lets the job survive lost executors; tables of earlier rounds are removed at once.
 """
 
 from __future__ import annotations
@@ -16,62 +17,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join
-from lakeprep.session import new_work_dir
+from lakeprep.operators.joins import balanced_lookup
+from lakeprep.session import WorkTable
+
 
+def _nearest(links: DataFrame) -> tuple[DataFrame, WorkTable]:
+    """``links`` (node, neighbour) with ``least``: the node's smallest id among itself and its neighbours."""
+    least = WorkTable(
+        links.groupBy(F.col("node").alias("_node")).agg(F.least(F.first("node"), F.min("neighbour")).alias("least")),
+        "components-least",
+    )
+    return balanced_lookup(links, least.df, "node", "_node").drop("_node"), least
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet under the shared folder and read back: a lineage cut."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("src").alias("node"), F.col("dst").alias("neighbour")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.col("src").alias("neighbour"))
+    )
 
 
-def _label_lookup(fact: DataFrame, labels: DataFrame, fk: str, key: str, broadcast: bool, rows_per_task: int) -> DataFrame:
-    salts = None if broadcast else hot_keys(fact, fk, rows_per_task)
-    return lookup_join(fact, labels, fk, "", key=key, broadcast=broadcast, salts=salts)
+def _state(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and an order-free digest of them."""
+    digest = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    row = edges.agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).first()
+    return row["n"], row["digest"]
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction is ignored,
-    edges to unknown nodes are ignored). Returns ``node`` and ``component``.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Direction, repeated edges,
+    NULL endpoints and edges from a node to itself have no effect. Returns one row per distinct
+    non-NULL node with ``node`` and ``component``. Both ends of an edge must be among the nodes.
     """
-    spark = nodes.sparkSession
-    known = _written(nodes.select("node").distinct(), "components-nodes")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = (
-        both.where(F.col("src") != F.col("dst"))
-        .join(known.withColumnRenamed("node", "src"), "src", "left_semi")
-        .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")
-        .distinct()
+    current = WorkTable(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
+        "components-edges",
     )
-    links = _written(links, "components-links")
-    labels = known.select("node", F.col("node").alias("component"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows_per_task = max(1, links.count() // (2 * partitions))
-    total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-    # The label table keeps one row of two ids per node in every round, so its size is known now.
-    broadcast = can_broadcast(labels)
-    # Edges never change, so their hot endpoints are measured once.
-    link_salts = None if broadcast else hot_keys(links, "dst", rows_per_task)
-    for _ in range(max_rounds):
-        named = labels.withColumnRenamed("node", "_n")
-        offers = lookup_join(links, named, "dst", "", key="_n", broadcast=broadcast, salts=link_salts).select(
-            F.col("src").alias("node"), "component"
+    state = _state(current.df)
+    while state[0]:
+        linked, least = _nearest(_both_ways(current.df))
+        large = WorkTable(
+            linked.where(F.col("neighbour") > F.col("node"))
+            .select(F.col("neighbour").alias("src"), F.col("least").alias("dst"))
+            .distinct(),
+            "components-large",
         )
-        smallest = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
-        previous = labels.select(F.col("node").alias("_via"), F.col("component").alias("_via_component"))
-        labels = _written(
-            _label_lookup(smallest, previous, "component", "_via", broadcast, rows_per_task).select(
-                "node", F.least("component", "_via_component").alias("component")
-            ),
-            "components-labels",
+        least.drop()
+        # Every edge now points from a larger id to a smaller one, as the small star step needs.
+        downward = large.df.select(F.col("src").alias("node"), F.col("dst").alias("neighbour"))
+        linked, least = _nearest(downward)
+        relinked = WorkTable(
+            linked.select(F.explode(F.array("node", "neighbour")).alias("src"), F.col("least").alias("dst"))
+            .where(F.col("src") != F.col("dst"))
+            .distinct(),
+            "components-edges",
         )
-        # Labels never grow, so an unchanged sum means no label changed this round.
-        new_total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        for table in (least, large, current):
+            table.drop()
+        current, before, state = relinked, state, _state(relinked.df)
+        if state == before:
+            break
+    known = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    roots = current.df.select(F.col("src").alias("node"), F.col("dst").alias("_root"))
+    return known.join(roots, "node", "left").select("node", F.coalesce("_root", "node").alias("component"))

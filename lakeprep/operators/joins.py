@@ -133,3 +133,16 @@ def lookup_join(
         out = fact.join(renamed, qcol(fk) == qcol(joined_key), "left")
     merge = list(merge)
     return fill_from_columns(out, merge, suffix) if merge else out
+
+
+def balanced_lookup(fact: DataFrame, dim: DataFrame, fk: str, key: str, suffix: str = "") -> DataFrame:
+    """:func:`lookup_join` that measures what it needs: broadcast a small ``dim``, else salt hot keys.
+
+    ``fact`` is read once more for the hot keys when ``dim`` is too large to broadcast, so pass a
+    written table or a cheap plan. A key counts as hot above twice an even share of the rows.
+    """
+    if can_broadcast(dim):
+        return lookup_join(fact, dim, fk, suffix, key=key, broadcast=True)
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    salts = hot_keys(fact, fk, max(1000, 2 * fact.count() // partitions))
+    return lookup_join(fact, dim, fk, suffix, key=key, broadcast=False, salts=salts)

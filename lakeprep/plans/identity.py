@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.components import connected_components
+from lakeprep.operators.joins import balanced_lookup
+from lakeprep.session import WorkTable
 
 GUEST_CUSTOMER_ID = 1
 
@@ -28,16 +30,18 @@ def customer_identity_clusters(customers: DataFrame, carts: DataFrame, guest_id:
     typed = carts.where(F.col("id_cliente") != F.lit(guest_id)).select(
         F.col("id_cliente").alias("node"), email_key("email").alias("key")
     )
-    uses = (
+    # Distinct first: carts repeat the same (customer, address) pair many times over.
+    uses = WorkTable(
         own.unionByName(typed)
         .where(F.col("node").isNotNull() & F.col("key").isNotNull())
-        .join(nodes, "node", "left_semi")
         .distinct()
-    )
-    anchor = uses.groupBy("key").agg(F.min("node").alias("anchor"))
-    edges = uses.join(anchor, "key").select(F.col("node").alias("src"), F.col("anchor").alias("dst"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+        .join(nodes, "node", "left_semi"),
+        "identity-uses",
+    ).df
+    anchors = uses.groupBy(F.col("key").alias("_key")).agg(F.min("node").alias("anchor"))
+    edges = balanced_lookup(uses, anchors, "key", "_key").select(F.col("node").alias("src"), F.col("anchor").alias("dst"))
+    labels = WorkTable(connected_components(nodes, edges), "identity-labels").df
+    sizes = labels.groupBy(F.col("component").alias("_component")).agg(F.count(F.lit(1)).alias("cluster_size"))
+    return balanced_lookup(labels, sizes, "component", "_component").select(
         F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size"
     )

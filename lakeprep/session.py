@@ -2,34 +2,65 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
-    Read from the session: the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``,
-    else a folder under the session's warehouse (``spark.sql.warehouse.dir``), which is shared
-    storage on a cluster. The folder is also made the checkpoint folder when none is set. A job
-    never invents a machine-local folder, because executors on other hosts could not read it.
+    Read from the session: the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``.
+    Only a session whose executors are threads of this very process (master ``local``) gets a
+    temporary folder when neither is set; on a cluster a missing setting is an error, because
+    executors on other hosts could not read a folder of the driver's machine.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = warehouse.rstrip("/") + "/_lakeprep_work"
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and every executor can reach")
+        path = tempfile.mkdtemp(prefix="lakeprep-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder, for one run of one job."""
-    return f"{shared_dir(spark)}/lakeprep-{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder under the shared folder, for one run of one job.
+
+    The folder is created here and removed when the application ends.
+    """
+    path = f"{shared_dir(spark)}/lakeprep-{label}-{uuid.uuid4().hex[:12]}"
+    fs, target = _file_system(spark, path)
+    fs.mkdirs(target)
+    fs.deleteOnExit(target)
+    return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+class WorkTable:
+    """A DataFrame written as Parquet under the shared folder and read back.
+
+    Writing cuts the lineage: a lost executor costs a read of the table, not a rerun of what made
+    it. ``drop()`` removes the files as soon as nothing reads them; otherwise they go when the
+    application ends.
+    """
+
+    def __init__(self, df: DataFrame, label: str):
+        self._spark = df.sparkSession
+        self._path = new_work_dir(self._spark, label)
+        df.write.mode("overwrite").parquet(self._path)
+        self.df = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        fs, target = _file_system(self._spark, self._path)
+        fs.delete(target, True)
 
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:

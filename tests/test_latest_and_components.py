@@ -133,3 +133,18 @@ def test_components_without_broadcasts_salt_the_hub(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert {r["node"]: r["component"] for r in got} == union_find(nodes, edges)
+
+
+def test_components_of_a_chain_whose_order_hides_the_smallest_id(spark):
+    # 0 - 299 - 298 - ... - 1: passing the smallest label along would take one round per node.
+    order = [0, *range(299, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = connected_components(spark.range(300).withColumnRenamed("id", "node"), edges)
+    assert got.count() == 300 and got.where("component <> 0").count() == 0
+
+
+def test_components_ignore_nulls_loops_and_empty_graphs(spark):
+    nodes = spark.createDataFrame([(3,), (None,), (3,), (5,)], "node long")
+    edges = spark.createDataFrame([(3, 3), (None, 5), (3, None)], "src long, dst long")
+    assert sorted(tuple(r) for r in connected_components(nodes, edges).collect()) == [(3, 3), (5, 5)]
+    assert connected_components(nodes.limit(0), edges.limit(0)).count() == 0
