@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import bpe, secrets
+from lakeprep.llm import bpe, mixing, secrets
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -52,3 +52,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs its sources 5, 2, 1 in turn."""
+    sizes = mixing.sized(_read(spark, folder, "documents"), "doc_id", "source")
+    return mixing.mix(sizes).select("doc_id", "size", "source_size", "target", "taken", "source")
