@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import bpe, mixing, secrets
+from lakeprep.llm import bpe, language, mixing, quality, secrets, warc
+from lakeprep.session import WorkTable, new_work_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +59,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs its sources 5, 2, 1 in turn."""
     sizes = mixing.sized(_read(spark, folder, "documents"), "doc_id", "source")
     return mixing.mix(sizes).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language from its text, its declared language and its source."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    found = language.identify(docs, declared="lang", host=F.col("source"))
+    return found.select("doc_id", "language", "confidence", "identified", "lang", "source")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages with repeated payloads stored once, and list what the archives hold."""
+    records = warc.with_headers(_read(spark, folder, "pages"), "page_id", "url", "html")
+    archives = new_work_dir(spark, "archives") + "/warc"
+    warc.write(warc.deduplicate(records), archives)
+    # Parsed once; headers and sizes are small next to the payloads.
+    held = WorkTable(warc.read(spark, archives).drop("payload"), "records").df
+    return warc.resolve(held).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "address"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; rows whose crc32 leaves 1 after division by 3 are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    # The sample is bounded, so it is broadcast and the texts stay where they are.
+    sample = quality.fitting_sample(labels.where(~held_out & F.col("label").isNotNull()))
+    model = quality.fit(docs.join(F.broadcast(sample), "doc_id"))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

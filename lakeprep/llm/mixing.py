@@ -28,7 +28,10 @@ from lakeprep.session import WorkTable
 
 SHARDS = 2000
 
-# Tokens per block; smaller where the smallest source would otherwise have under 64 blocks.
+# Tokens that a shard has at least, if its source has as many.
+SHARD_TOKENS = 500_000
+
+# Tokens per block; smaller where the smallest source would otherwise have under 512 blocks.
 BLOCK_TOKENS = 1024
 
 
@@ -102,10 +105,10 @@ def mix(
     sizes = [by_source[s] for s in names]
     due = targets(sizes, [cycle[i % len(cycle)] for i in range(len(names))], share, most)
     total = sum(sizes)
-    block = min([BLOCK_TOKENS, *(max(1, n // 64) for n in sizes if n)])
+    block = min([BLOCK_TOKENS, *(max(1, n // 512) for n in sizes if n)])
 
     session = docs.sparkSession
-    shards = [1 + SHARDS * n // total if total else 1 for n in sizes]
+    shards = [1 + n // max(SHARD_TOKENS, -(-total // SHARDS)) for n in sizes]
     source_plan = session.createDataFrame(
         [(s, n, float(t), k) for s, n, t, k in zip(names, sizes, due, shards)],
         "name string, source_size long, target double, shards long",
