@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import bpe, language, mixing, quality, secrets, warc
+from lakeprep.llm import bpe, language, mixing, near_duplicates, quality, secrets, warc
 from lakeprep.session import WorkTable, new_work_dir
 
 
@@ -91,3 +91,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates, of which the smallest id is kept."""
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents").select("doc_id", "text"))
