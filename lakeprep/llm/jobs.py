@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import bpe, language, mixing, near_duplicates, quality, secrets, warc
+from lakeprep.llm import bpe, embeddings, language, mixing, near_duplicates, quality, secrets, warc
 from lakeprep.session import WorkTable, new_work_dir
 
 
@@ -96,3 +96,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates, of which the smallest id is kept."""
     return near_duplicates.near_duplicates(_read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, and the group that links lead to."""
+    return embeddings.near_embeddings(_read(spark, folder, "embeddings"))
