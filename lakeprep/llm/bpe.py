@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words that a task's table holds before it starts anew; bounds a Python worker's memory.
-TABLE_WORDS = 600_000
+TABLE_WORDS = 200_000
 
 # New words that are encoded in one string.
 JOINED_WORDS = 1000
 
 # Bytes of text, or ids, that pass through one step of a task at a time.
-SLICE_ITEMS = 8_000_000
+SLICE_ITEMS = 2_000_000
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -39,7 +39,7 @@ TEXT_WEIGHT = 1 / 3
 PRIOR_DOCS = 20.0
 
 # Bytes of text that pass through numpy at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def language_code(declared: Column) -> Column:
