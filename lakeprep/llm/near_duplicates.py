@@ -6,10 +6,11 @@ share shingles *and* their order. Two texts link when an alignment of their shin
 at least 0.8 of their union, the same bound as a Jaccard similarity of 0.8 for texts in one order.
 
 Equal texts are merged first, so any number of copies costs one row each. Texts that share a sample
-form a bucket. In a bucket every text meets the few members that occur in the largest buckets, which
-in a family of copies are its originals; texts that link to none of these meet each other. So a
-family of thousands needs a few comparisons per member, and no bucket is cut short. A link can only
-stay unseen if, in every shared bucket, one text links to such a member and the other doesn't.
+form a bucket, in which every text meets the few members that occur in the largest buckets: in a
+family of copies, its originals. Two texts can be similar to each other and not to such a member
+only through shingles that the member lacks. So each pair that met in vain leaves samples of those
+shingles, which form buckets for a second meeting. A family of thousands thus needs a few comparisons
+per member, and no bucket is cut short.
 
 Defined results: a NULL text counts as an empty one, and empty texts are copies of each other. Texts
 under five words form one shingle. Rows with a NULL id are left out; equal ids count as one document.
@@ -36,6 +37,9 @@ SAMPLED = 4
 # Members of a bucket that all others meet.
 HUBS = 6
 
+# Samples of the shingles that one text of a dissimilar pair has alone.
+SECOND_SAMPLES = 8
+
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
 _PLACE = _rng.integers(1 << 63, size=WORDS, dtype=np.uint64) | np.uint64(1)
@@ -150,31 +154,55 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose texts are similar enough."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _lacking(sequence: np.ndarray, other: np.ndarray) -> list[int]:
+    """Minimum hashes of the shingles of ``sequence`` that ``other`` lacks."""
+    own = np.setdiff1d(sequence, other)
+    return _mixed(own[None, :] * _SEED[:SECOND_SAMPLES]).min(1).view(np.int64).tolist() if len(own) else []
+
+
+def _met(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with ``linked``, and where not, samples of what each text has alone."""
+    names = ["a", "b", "linked", "only_a", "only_b"]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    schema = pa.schema(list(zip(names, kinds)))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[int | None, np.ndarray] = (None, np.empty(0, np.uint64))
         for batch in batches:
-            kept = []
+            rows = []
             for i, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                 if last[0] != a:
                     last = a, shingles(batch.column(2)[i].as_buffer().to_pybytes())
-                if similarity(last[1], shingles(batch.column(3)[i].as_buffer().to_pybytes())) >= SIMILARITY:
-                    kept.append({"a": a, "b": b})
-            yield pa.RecordBatch.from_pylist(kept, schema)
-
-    texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("t"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Only texts that some pair names are shuffled.
-    held = WorkTable(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near-texts")
-    joined = pairs.join(held.df.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a").join(
-        held.df.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b"
+                one, other = last[1], shingles(batch.column(3)[i].as_buffer().to_pybytes())
+                linked = similarity(one, other) >= SIMILARITY
+                alone = ([], []) if linked else (_lacking(one, other), _lacking(other, one))
+                rows.append(dict(zip(names, (a, b, linked, *alone))))
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b"
     )
-    links = WorkTable(joined.select("a", "b", "ta", "tb").mapInArrow(verify, "a long, b long"), "near-links")
-    held.drop()
-    return links.df
+    types = "a long, b long, linked boolean, only_a array<long>, only_b array<long>"
+    return WorkTable(joined.select("a", "b", "ta", "tb").mapInArrow(meet, types), label).df
+
+
+def _meetings(rows: DataFrame, label: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts that meet, from ``rows`` of ``bucket``, text id ``first`` and size ``n``."""
+    rows = WorkTable(rows, f"{label}-rows").df
+    shared = rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = balanced_lookup(rows, WorkTable(shared, f"{label}-shared").df, "bucket", "_bucket")
+    members = WorkTable(members.where("members is not null").drop("_bucket"), f"{label}-members").df
+    fame = members.groupBy(F.col("first").alias("_first")).agg(F.sum("members").alias("fame"))
+    known = balanced_lookup(members, WorkTable(fame, f"{label}-fame").df, "first", "_first")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("fame"), "first"))
+    hubs = known.withColumn("rank", rank).where(F.col("rank") <= HUBS)
+    hubs = hubs.select(F.col("bucket").alias("_bucket"), F.col("first").alias("hub"), F.col("n").alias("hub_n"))
+    # Sizes alone rule out pairs whose smaller text is under 0.8 of the larger one.
+    alike = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
+    met = members.join(hubs, (F.col("bucket") == F.col("_bucket")) & (F.col("first") != F.col("hub")) & alike)
+    return WorkTable(
+        met.select(F.least("first", "hub").alias("a"), F.greatest("first", "hub").alias("b")).distinct(), f"{label}-pairs"
+    ).df
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,34 +212,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         sketched.groupBy("digest").agg(F.min("id").alias("first"), F.min_by("n", "id").alias("n"), F.min_by("samples", "id").alias("samples")),
         "near-classes",
     ).df
-    rows = classes.select("first", "n", F.explode("samples").alias("bucket"))
-    shared = rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = WorkTable(
-        balanced_lookup(WorkTable(rows, "near-rows").df, WorkTable(shared, "near-shared").df, "bucket", "_bucket")
-        .where("members is not null")
-        .drop("_bucket"),
-        "near-members",
-    ).df
-    fame = members.groupBy(F.col("first").alias("_first")).agg(F.sum("members").alias("fame"))
-    known = balanced_lookup(members, WorkTable(fame, "near-fame").df, "first", "_first").drop("_first")
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("fame"), "first"))
-    hubs = known.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("bucket", F.col("first").alias("hub"), F.col("n").alias("hub_n"))
-    alike = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
-    met = members.join(hubs, "bucket").where((F.col("first") != F.col("hub")) & alike)
-    ends = (F.least("first", "hub").alias("a"), F.greatest("first", "hub").alias("b"))
-    links = _verified(WorkTable(met.select(*ends).distinct(), "near-pairs").df, docs, key, text)
-
-    # In buckets with more members than hubs, those that link to no hub meet each other.
-    linked = met.where(f"members > {HUBS}").select("bucket", "first", *ends).join(links, ["a", "b"], "left_semi")
-    alone = (
-        members.where(f"members > {HUBS}")
-        .join(linked, ["bucket", "first"], "left_anti")
-        .join(hubs.select("bucket", F.col("hub").alias("first")), ["bucket", "first"], "left_anti")
+    pairs = _meetings(classes.select(F.explode("samples").alias("bucket"), "first", "n"), "near")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
+    # Only texts that some pair names are kept. The hint makes the plan the same at every size.
+    texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), body.alias("t")).join(wanted.hint("merge"), "id", "left_semi")
+    texts = WorkTable(texts.dropDuplicates(["id"]), "near-texts").df
+    first = _met(pairs, texts, "near-first")
+
+    vain = first.where("not linked")
+    sides = vain.select(F.col("a").alias("hub"), F.col("b").alias("first"), F.explode("only_b").alias("own")).unionByName(
+        vain.select(F.col("b").alias("hub"), F.col("a").alias("first"), F.explode("only_a").alias("own"))
     )
-    alone = WorkTable(alone, "near-alone").df
-    others = alone.select("bucket", F.col("first").alias("hub"), F.col("n").alias("hub_n"))
-    rest = alone.join(others, "bucket").where((F.col("first") < F.col("hub")) & alike).select(*ends).distinct()
-    links = links.unionByName(_verified(WorkTable(rest, "near-rest").df, docs, key, text))
+    sizes = classes.select(F.col("first").alias("_id"), "n")
+    again = balanced_lookup(sides.select(F.xxhash64("hub", "own").alias("bucket"), "first").distinct(), sizes, "first", "_id")
+    seconds = _meetings(again.drop("_id"), "near-again").join(first.select("a", "b"), ["a", "b"], "left_anti")
+    links = first.where("linked").select("a", "b").unionByName(_met(seconds, texts, "near-second").where("linked").select("a", "b"))
 
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = WorkTable(connected_components(classes.select(F.col("first").alias("node")), edges), "near-groups").df

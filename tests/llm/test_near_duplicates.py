@@ -56,6 +56,11 @@ def test_groups_hold_copies_and_near_copies_and_nothing_else(spark):
             ids.append(len(rows))
             rows.append((len(rows), " ".join(edited(rng, words, 2 if copy else 0))))
         families.append(ids)
+    # Copies of an edited copy: similar to each other, not to the large family's original.
+    branch = edited(rng, rows[0][1].split(), 14)
+    branched = [len(rows) + i for i in range(4)]
+    rows += [(i, " ".join(edited(rng, branch, 1))) for i in branched]
+    families.append(branched)
     passage = " ".join(f"common{i}" for i in range(60))
     rows += [(len(rows) + i, passage + " " + " ".join(f"own{i}x{k}" for k in range(90))) for i in range(60)]
     odd = [(9000, None), (9001, ""), (9002, "two words"), (9003, "two words"), (9004, "Two words"), (None, "x"), (9005, rows[0][1])]
