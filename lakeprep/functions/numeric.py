@@ -41,12 +41,14 @@ def plain_number_text(c: Column | str) -> Column:
 
     Spark writes doubles of 10^7 and more as ``1.2099853E7``; CSV readers and people expect
     ``12099853.33``. Values from 10^7 up to 10^28 are printed through an exact decimal (the
-    double's shortest decimal text) with trailing zeros removed; everything else, including NaN
-    and infinities, keeps Spark's own text.
+    double's shortest decimal text) with trailing zeros removed, and so are values between
+    1e-10 and 0.001; everything else, including NaN and infinities, keeps Spark's own text.
     """
     col = _col(c)
     default = col.cast("string")
     exact = col.try_cast(T.DecimalType(38, 10)).cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", ".0")
     large = (F.abs(col) >= F.lit(1e7)) & (F.abs(col) < F.lit(1e28))
-    return F.when(large, F.coalesce(trimmed, default)).otherwise(default)
+    small = (F.abs(col) > 0) & (F.abs(col) < F.lit(1e-3)) & (F.abs(col) >= F.lit(1e-10))
+    tiny = F.regexp_replace(col.try_cast(T.DecimalType(38, 28)).cast("string"), r"0+$", "")
+    return F.when(large, F.coalesce(trimmed, default)).when(small, F.coalesce(tiny, default)).otherwise(default)

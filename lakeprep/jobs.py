@@ -1,12 +1,13 @@
 """One function per published result, each taking a session and the folder of stored tables.
 
 The folder holds the shop's seven tables as ``<table>.parquet``. Jobs that need the wide table
-share one published copy per Spark application (see ``published_wide_table``); jobs that write
+share one published copy while the stored files stay the same (see ``published_wide_table``); jobs that write
 files write them under the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,18 @@ from lakeprep.plans.shop import (
     WIDE_JOINS,
 )
 from lakeprep.plans.wide import ShopLake, published_wide_table, remember_published
-from lakeprep.session import new_work_dir
+from lakeprep.session import files_state, new_work_dir
 from lakeprep.sources.csv import read_csv, write_csv
 from lakeprep.sources.layout import Layout
 from lakeprep.sources.parquet import read_parquet, write_parquet
 from lakeprep.sources.sql import run_sql
 
-_LAKES: dict[tuple[str, str], ShopLake] = {}
+_LAKES: dict[tuple[str, str, int], ShopLake] = {}
 
 
 def shop_lake(spark: SparkSession, folder: str) -> ShopLake:
-    """The lake over ``folder``, kept per application so each table is cleaned (and profiled) once."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The lake over ``folder``, kept while its files stay the same, so each table is cleaned once."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), files_state(spark, folder))
     if key not in _LAKES:
         _LAKES[key] = ShopLake.from_folder(spark, folder)
     return _LAKES[key]
@@ -364,8 +365,7 @@ def delivery_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def coupon_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Paid share and mean paid ticket of distinct carts with and without a coupon."""
-    carts = rows.distinct_rows(_table(spark, folder, CARTS))
-    return reports.coupon_effect(carts, _table(spark, folder, PAYMENT_STATUSES))
+    return reports.coupon_effect(_table(spark, folder, CARTS), _table(spark, folder, PAYMENT_STATUSES))
 
 
 def payment_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,7 +439,12 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
-    return model.score_carts(_wide(spark, folder)).scores
+    """Each wide row's chance to end paid; the held-out ROC area goes to the log."""
+    result = model.score_carts(_wide(spark, folder), evaluate=True)
+    logging.getLogger(__name__).warning(
+        "held-out ROC area %.4f, by payment method alone %.4f", result.holdout_auc, result.baseline_auc
+    )
+    return result.scores
 
 
 def run_sql_on_wide(spark: SparkSession, folder: str, text: str) -> DataFrame:

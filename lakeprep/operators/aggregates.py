@@ -39,13 +39,13 @@ def share_of_total(
 ) -> DataFrame:
     """Rows per key and their percentage of all rows (or of the rows sharing ``within`` keys).
 
-    The total is a window sum over the grouped rows, whose number is the key's cardinality, not
-    the table's size; it adds no second scan of the input.
+    The total of all rows is counted first, which reads no column, so that the groups need not meet
+    in one task. With ``within``, it is a window sum over the grouped rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     grouped = group_count(df, keys, count_alias)
-    scope = Window.partitionBy(*[qcol(k) for k in within]) if within else Window.partitionBy()
-    total = F.sum(qcol(count_alias)).over(scope)
+    scope = Window.partitionBy(*[qcol(k) for k in within])
+    total = F.sum(qcol(count_alias)).over(scope) if within else F.lit(df.count())
     return grouped.withColumn(pct_alias, percent(qcol(count_alias), total, scale))
 
 

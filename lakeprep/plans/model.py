@@ -35,6 +35,9 @@ from pyspark.sql import functions as F
 from lakeprep.operators.joins import can_broadcast
 from lakeprep.plans.shop import PAID_LABEL, PAYMENT_STATUS_LABEL
 
+# Labelled rows that the model is fitted on at most.
+FIT_ROWS = 1_000_000
+
 CATEGORICAL = ("formapago", "courier", "provincia", "campania", "month")
 # Candidate attribute groups, in the order they are tried; the payment method always enters.
 GROUPS = {
@@ -136,13 +139,19 @@ def select_groups(train: DataFrame) -> list[str]:
     return chosen
 
 
-def score_carts(wide: DataFrame, evaluate: bool = False) -> ModelResult:
-    """Train on labelled rows outside the held-out fifth and score every wide row."""
+def score_carts(wide: DataFrame, evaluate: bool = False, fit_rows: int = FIT_ROWS) -> ModelResult:
+    """Train on labelled rows outside the held-out fifth and score every wide row.
+
+    Of more than ``fit_rows`` such rows, about that many are used, chosen by a hash of the cart id.
+    """
     data = _features(wide)
-    train = data.where(~F.col("held_out") & F.col("label").isNotNull())
+    labelled = ~F.col("held_out") & F.col("label").isNotNull()
+    share = min(1.0, fit_rows / max(1, data.where(labelled).count()))
+    chosen = F.pmod(F.xxhash64(F.col("id"), F.lit("fit")), F.lit(1_000_000)) < F.lit(round(share * 1_000_000))
+    train = data.where(labelled & chosen)
     columns = [c for g in select_groups(train) for c in GROUPS[g]]
     encoded = _encode_all(data, train)
-    assembler, fitted = _fit(encoded.where(~F.col("held_out") & F.col("label").isNotNull()), columns)
+    assembler, fitted = _fit(encoded.where(labelled & chosen), columns)
     scored = fitted.transform(assembler.transform(encoded)).withColumn("p_paid", vector_to_array("probability")[1])
     result = ModelResult(scored.select("id", "p_paid"))
     if evaluate:

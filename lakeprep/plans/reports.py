@@ -262,15 +262,21 @@ def approx_amount_quantiles_by_province(wide: DataFrame, accuracy: int = 10000)
     )
 
 
+def _one_per_cart(carts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of one row per cart id: the largest, compared column by column, NULL lowest."""
+    return carts.groupBy("id").agg(F.max(F.struct(*columns)).alias("_row")).select("id", "_row.*")
+
+
 def payment_delay_by_method(wide: DataFrame) -> DataFrame:
     """Days from a paid cart's creation to its payment, per payment method.
 
-    Shows which payment methods settle slowly; only paid carts with both dates count.
+    Shows which payment methods settle slowly; only paid carts with both dates count. A cart on
+    several rows (versions, repeated dimension keys) counts once, by its latest payment.
     """
     days = F.datediff("fecha_pago", "fecha")
+    dated = paid(wide).where(F.col("fecha").isNotNull() & F.col("fecha_pago").isNotNull())
     return (
-        paid(wide)
-        .where(F.col("fecha").isNotNull() & F.col("fecha_pago").isNotNull())
+        _one_per_cart(dated, "fecha_pago", "fecha", "formapago")
         .groupBy("formapago")
         .agg(
             F.count(F.lit(1)).alias("carts"),
@@ -303,7 +309,9 @@ def delivery_lead_time(carts: DataFrame) -> DataFrame:
 
 
 def coupon_effect(carts: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Paid share and mean paid USD ticket of distinct carts with and without a coupon code.
+    """Paid share and mean paid USD ticket of carts with and without a coupon code.
+
+    Each cart counts once, as its latest version has it.
 
     The coupon column is mostly empty, so cleaning drops it from the wide table; this report reads
     the stored export, decodes the payment status through a broadcast of the (size-checked)
@@ -311,7 +319,11 @@ def coupon_effect(carts: DataFrame, statuses: DataFrame) -> DataFrame:
     """
     labels = statuses.select(F.col("id").alias("_status"), F.col("estado").alias("_label"))
     decoded = lookup_join(
-        carts.select("codigo_cupon", "estado_pago", "monto_DLS"), labels, "estado_pago", "", key="_status"
+        _one_per_cart(carts, "estado_fecha", "estado_pago", "estado", "fecha_pago", "codigo_cupon", "monto_DLS"),
+        labels,
+        "estado_pago",
+        "",
+        key="_status",
     )
     is_paid = F.coalesce(F.col("_label") == F.lit(PAID_LABEL), F.lit(False))
     return decoded.groupBy(F.col("codigo_cupon").isNotNull().alias("with_coupon")).agg(
@@ -357,15 +369,15 @@ def customer_lifetime_value(wide: DataFrame, customers: DataFrame, months: int =
     (ids signed up), buyers (ids with such a paid cart), usd (their paid USD, exact decimals
     rounded half up) and usd_per_customer. Paid rows are first summed per customer and month of
     purchase (partial aggregation absorbs the guest account), then joined to one sign-up row per
-    customer.
+    customer. A cart on several rows counts once.
     """
     first_seen = F.min(F.unix_seconds(F.col("created").cast("timestamp")))
     signup = customers.where(F.col("created").isNotNull()).groupBy("id").agg(
         epoch_seconds_to_date(first_seen).alias("signup")
     )
+    bought = paid(wide).where(F.col("id_ShCli").isNotNull() & F.col("fecha").isNotNull())
     spend = (
-        paid(wide)
-        .where(F.col("id_ShCli").isNotNull() & F.col("fecha").isNotNull())
+        _one_per_cart(bought, "fecha", "id_cliente", "monto_DLS")
         .groupBy("id_cliente", "fecha")
         .agg(F.sum(F.col("monto_DLS").cast(SUM_TYPE)).alias("usd"))
     )

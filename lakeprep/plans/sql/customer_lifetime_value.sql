@@ -15,7 +15,9 @@ LEFT JOIN (
     ) s2
     JOIN (
         SELECT id_cliente, fecha, sum(CAST(monto_DLS AS DECIMAL(28, 6))) AS usd
-        FROM paid WHERE id_ShCli IS NOT NULL AND fecha IS NOT NULL GROUP BY 1, 2
+        FROM (SELECT DISTINCT ON (id) * FROM paid WHERE id_ShCli IS NOT NULL AND fecha IS NOT NULL
+              ORDER BY id, fecha DESC, id_cliente DESC NULLS LAST, monto_DLS DESC NULLS LAST)
+        GROUP BY 1, 2
     ) p ON p.id_cliente = s2.id
     WHERE p.fecha >= s2.signup AND p.fecha < s2.signup + INTERVAL 12 MONTH
     GROUP BY s2.id

@@ -8,15 +8,16 @@ reports' plans.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join, size_bound_bytes
 from lakeprep.plans.recipes import Cleaned, clean_table
 from lakeprep.plans.shop import CARTS, RECIPES, TABLES, WIDE_JOINS, JoinSpec
-from lakeprep.session import broadcast_limit_bytes, new_work_dir
+from lakeprep.session import WorkTable, broadcast_limit_bytes, files_state, new_work_dir
 from lakeprep.sources.csv import read_csv
 from lakeprep.sources.layout import Layout
 from lakeprep.sources.parquet import read_parquet, write_parquet
@@ -108,6 +109,12 @@ class ShopLake:
         rows = carts.profiled_rows or self.source(CARTS).count()
         return hot_keys(self.source(CARTS), foreign_key, max(1, rows // (2 * partitions)))
 
+    def settle(self, tables: Sequence[str]) -> None:
+        """Write the cleaned ``tables`` once, so that whatever reads them later does not clean them again."""
+        for table in tables:
+            cleaned = self.cleaned(table)
+            self._cleaned[table] = replace(cleaned, df=WorkTable(cleaned.df, f"clean-{table}").df)
+
     def join_dimension(self, fact: DataFrame, spec: JoinSpec) -> DataFrame:
         dim = self.cleaned(spec.dimension).df
         bound = self.dimension_size_bound(spec.dimension)
@@ -119,7 +126,8 @@ class ShopLake:
             spec.suffix,
             merge=spec.merge,
             broadcast=broadcast,
-            salts=None if broadcast else self.join_salts(spec.foreign_key),
+            # Hot keys are counted on stored carts; a stream has none and needs none.
+            salts=None if broadcast or fact.isStreaming else self.join_salts(spec.foreign_key),
         )
 
     def wide(self, joins: tuple[JoinSpec, ...] = WIDE_JOINS) -> DataFrame:
@@ -141,21 +149,21 @@ class ShopLake:
         return read_parquet(self.spark, layout.trusted())
 
 
-_PUBLISHED: dict[tuple[str, str], str] = {}
+_PUBLISHED: dict[tuple[str, str, int], str] = {}
 
 
 def remember_published(spark: SparkSession, folder: str, path: str) -> None:
     """Record that the wide table of ``folder`` is published at ``path`` for this application."""
-    _PUBLISHED[(spark.sparkContext.applicationId, folder.rstrip("/"))] = path
+    _PUBLISHED[(spark.sparkContext.applicationId, folder.rstrip("/"), files_state(spark, folder))] = path
 
 
 def published_wide_table(spark: SparkSession, folder: str, lake: ShopLake | None = None) -> DataFrame:
-    """The wide table of the tables in ``folder``, published once per Spark application.
+    """The wide table of the tables in ``folder``, published once per application and state of its files.
 
     Reports call this; the first call cleans, joins and writes the table under the session's
     shared folder, later calls in the same application read the written table.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), files_state(spark, folder))
     path = _PUBLISHED.get(key)
     if path is None:
         layout = Layout(new_work_dir(spark, "lake"))

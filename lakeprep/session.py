@@ -44,6 +44,16 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def files_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file below ``folder`` is added, removed or rewritten."""
+    fs, target = _file_system(spark, folder)
+    files, found = fs.listFiles(target, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 class WorkTable:
     """A DataFrame written as Parquet under the shared folder and read back.
 

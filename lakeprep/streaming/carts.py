@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.operators.columns import drop_columns, keep_columns, qcol
+from lakeprep.operators.joins import lookup_join
 from lakeprep.plans.recipes import Recipe, clean_table
 from lakeprep.plans.shop import CART_DROP, CART_NORMALISE, CART_STREAM_COLUMNS, CARTS, WIDE_JOINS
 from lakeprep.plans.wide import ShopLake
@@ -60,7 +61,9 @@ def stream_carts_to_wide(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append arriving carts, cleaned and joined to the lake's cleaned dimensions, to the trusted
-    Parquet table. Dimensions are static tables; each small one is broadcast to the stream."""
+    Parquet table. Dimensions are cleaned and written once, before the stream starts; each small one
+    is broadcast to the stream."""
+    lake.settle([spec.dimension for spec in WIDE_JOINS])
     carts = clean_cart_stream(read_arrivals(spark, arrivals, schema, max_files_per_trigger))
     wide = carts
     for spec in WIDE_JOINS:
@@ -85,10 +88,9 @@ def stream_payment_status_counts(
     batch rewrites the small result table.
     """
     carts = dedupe_rows(read_arrivals(spark, arrivals, schema, max_files_per_trigger))
-    labels = F.broadcast(statuses.select(F.col("id").alias("_status_id"), F.col("estado").alias("estado")))
+    labels = statuses.select(F.col("id").alias("_status_id"), F.col("estado").alias("estado"))
     counted = (
-        carts.select("estado_pago")
-        .join(labels, F.col("estado_pago") == F.col("_status_id"), "left")
+        lookup_join(carts.select("estado_pago"), labels, "estado_pago", "", key="_status_id")
         .groupBy("estado")
         .agg(F.count(F.lit(1)).alias("carts"))
     )

@@ -22,13 +22,13 @@ def stream_latest_versions(
 ) -> StreamingQuery:
     """Merge every micro-batch into ``table`` by key; a newer version replaces the stored one.
 
-    Each batch is committed as the table version numbered by its batch id, so a batch replayed
-    after a restart finds its version committed and is skipped.
+    Merging is idempotent, so a batch replayed after a restart does no harm, and the table may hold
+    rows before the stream starts.
     """
     stream = read_arrivals(spark, arrivals, schema, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id)
+        table.merge(batch)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return run(writer, trigger)

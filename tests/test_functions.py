@@ -17,6 +17,7 @@ from lakeprep.functions import (
     upper_case,
     upper_trim,
 )
+from lakeprep.functions.numeric import plain_number_text
 
 
 def one_column(spark, values, type_="string"):
@@ -92,3 +93,9 @@ def test_plain_number_text_never_uses_an_exponent_for_large_values(spark):
     values = [12099853.33, 10000000.0, 9723.8, 100.0, 0.0, -25000000.5, 1.5e30, float("nan"), None]
     got = [r[0] for r in one_column(spark, values, "double").select(plain_number_text("v")).collect()]
     assert got == ["12099853.33", "10000000.0", "9723.8", "100.0", "0.0", "-25000000.5", "1.5E30", "NaN", None]
+
+
+def test_small_amounts_are_written_without_an_exponent(spark):
+    values = [0.0005, -0.00012, 0.001, 0.0, 1e-10, 12099853.33]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select(plain_number_text(F.col("v")).alias("t"))
+    assert [r.t for r in got.collect()] == ["0.0005", "-0.00012", "0.001", "0.0", "0.0000000001", "12099853.33"]

@@ -56,9 +56,10 @@ def test_merging_in_any_batches_and_order_gives_the_same_table(spark):
 def test_replayed_stream_batch_is_not_merged_twice(spark):
     table = LatestTable(new_work_dir(spark, "latest-replay"), CART_VERSION_SPEC)
     df = spark.createDataFrame(ROWS, SCHEMA)
-    assert table.merge(df, version=0) == 0
-    assert table.merge(df, version=0) == 0
-    assert table.merge(df, version=1) == 1
+    assert table.merge(df) == 0
+    once = sorted(map(str, table.read(spark).collect()))
+    assert table.merge(df) == 1
+    assert sorted(map(str, table.read(spark).collect())) == once
     assert sorted(table.committed(spark)) == [0, 1]
 
 

@@ -81,6 +81,19 @@ def test_streamed_upsert_equals_batch_latest_versions(spark, small_folder):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_streamed_upsert_starts_on_a_filled_table_and_with_a_new_checkpoint(spark, small_folder):
+    carts = _carts(spark, small_folder)
+    root = new_work_dir(spark, "test-upsert-filled")
+    table = LatestTable(f"{root}/table", CART_VERSION_SPEC)
+    table.merge(carts.where("id % 3 = 0"))
+    for which, checkpoint in (([0], "one"), ([1], "two")):
+        _arrive(carts, f"{root}/in", 2, which)
+        stream_latest_versions(spark, f"{root}/in/*", carts.schema, table, f"{root}/{checkpoint}", 1)
+    expected = latest_per_key(carts, CART_VERSION_SPEC)
+    assert table.read(spark).count() == expected.count()
+    assert table.read(spark).exceptAll(expected).count() == 0
+
+
 def test_streamed_wide_table_equals_the_batch_wide_table(spark, small_folder):
     carts = _carts(spark, small_folder)
     lake = ShopLake.from_folder(spark, small_folder)
