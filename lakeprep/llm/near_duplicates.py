@@ -195,13 +195,19 @@ def _meetings(rows: DataFrame, label: str) -> DataFrame:
     fame = members.groupBy(F.col("first").alias("_first")).agg(F.sum("members").alias("fame"))
     known = balanced_lookup(members, WorkTable(fame, f"{label}-fame").df, "first", "_first")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("fame"), "first"))
-    hubs = known.withColumn("rank", rank).where(F.col("rank") <= HUBS)
-    hubs = hubs.select(F.col("bucket").alias("_bucket"), F.col("first").alias("hub"), F.col("n").alias("hub_n"))
+    hubs = known.withColumn("rank", rank).where(F.col("rank") <= HUBS).groupBy(F.col("bucket").alias("_bucket"))
+    hubs = WorkTable(hubs.agg(F.collect_list(F.struct(F.col("first").alias("id"), "n")).alias("hubs")), f"{label}-hubs").df
+    # Members of a family share most of their buckets and these their hubs, so a member's hubs are
+    # merged before they become pairs: one row per member and bucket, then one per pair.
+    met = balanced_lookup(members.select("bucket", "first", "n"), hubs, "bucket", "_bucket")
+    met = met.groupBy("first", "n").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
     # Sizes alone rule out pairs whose smaller text is under 0.8 of the larger one.
-    alike = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
-    met = members.join(hubs, (F.col("bucket") == F.col("_bucket")) & (F.col("first") != F.col("hub")) & alike)
+    alike = F.filter(
+        "hubs", lambda h: (h.id != F.col("first")) & (F.least("n", h.n) >= SIMILARITY * F.greatest("n", h.n))
+    )
+    met = met.select("first", F.explode(alike).alias("hub"))
     return WorkTable(
-        met.select(F.least("first", "hub").alias("a"), F.greatest("first", "hub").alias("b")).distinct(), f"{label}-pairs"
+        met.select(F.least("first", "hub.id").alias("a"), F.greatest("first", "hub.id").alias("b")).distinct(), f"{label}-pairs"
     ).df
 
 
