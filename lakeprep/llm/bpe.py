@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.llm.batches import small_batches
+
 # Words that a task's table holds before it starts anew; bounds a Python worker's memory.
 TABLE_WORDS = 200_000
 
@@ -123,8 +125,10 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(tokenizer_json)
         for texts in batches:
-            yield pa.concat_arrays([_encoded(part, table) for part in _slices(texts)])
+            for part in _slices(texts):
+                yield _encoded(part, table)
 
+    small_batches(docs.sparkSession)
     return docs.withColumn(ids, ids_of(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))))
 
 
@@ -173,8 +177,10 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "token_ids", text
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.array([*piece_bytes(tokenizer_json), b""], pa.large_binary())
         for rows in batches:
-            yield pa.concat_arrays([_decoded(part, pieces) for part in _slices(rows)])
+            for part in _slices(rows):
+                yield _decoded(part, pieces)
 
+    small_batches(encoded.sparkSession)
     return encoded.withColumn(text, text_of(F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>"))))
 
 

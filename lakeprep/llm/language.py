@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.llm.batches import small_batches
 from lakeprep.operators.joins import balanced_lookup
 from lakeprep.session import WorkTable
 
@@ -136,6 +137,7 @@ def identify(
     ``identified`` is whether the best language reaches the probability ``least``. ``declared`` names
     the column with the declared language, ``host`` the document's host name.
     """
+    small_batches(docs.sparkSession)
     body = F.col(f"`{text}`")
     stated = F.col(f"`{declared}`") if declared else F.lit(None).cast("string")
     languages, model = trigram_model(docs, body, stated)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeprep.llm.batches import small_batches
 from lakeprep.operators.components import connected_components
 from lakeprep.operators.joins import balanced_lookup
 from lakeprep.session import WorkTable
@@ -213,6 +214,7 @@ def _meetings(rows: DataFrame, label: str) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``group_id`` (smallest id of its near-duplicates) and ``kept``."""
+    small_batches(docs.sparkSession)
     sketched = WorkTable(_sketches(docs, key, text), "near-sketches").df
     classes = WorkTable(
         sketched.groupBy("digest").agg(F.min("id").alias("first"), F.min_by("n", "id").alias("n"), F.min_by("samples", "id").alias("samples")),
