@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from lakeprep.functions.numeric import round_half_up
 from lakeprep.functions import text
 from lakeprep.operators import aggregates, columns, joins, profile, rows
-from lakeprep.plans import audits, identity, latest, model, reports
+from lakeprep.plans import audits, facts, identity, latest, model, reports
 from lakeprep.plans.shop import (
     ARTICLES,
     CAMPAIGNS,
     CART_DROP,
+    CART_LINES,
     CARTS,
     CUSTOMER_DROP,
     CUSTOMERS,
@@ -39,6 +40,7 @@ from lakeprep.sources.parquet import read_parquet, write_parquet
 from lakeprep.sources.sql import run_sql
 
 _LAKES: dict[tuple[str, str, int], ShopLake] = {}
+_FACTS: dict[tuple[str, str, int], str] = {}
 
 
 def shop_lake(spark: SparkSession, folder: str) -> ShopLake:
@@ -391,6 +393,41 @@ def approx_amount_quantiles_by_province(spark: SparkSession, folder: str) -> Dat
     return reports.approx_amount_quantiles_by_province(_wide(spark, folder))
 
 
+# --- one row per cart, and cart lines ---------------------------------------------------------
+
+
+def cart_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one clean, decoded row per cart, replacing what was published before."""
+    path = new_work_dir(spark, "cart-facts")
+    tables = (CARTS, CUSTOMERS, CAMPAIGNS, PAYMENT_METHODS, ORDER_STATUSES, PAYMENT_STATUSES)
+    write_parquet(facts.cart_facts(*(_table(spark, folder, t) for t in tables)), path)
+    _FACTS[(spark.sparkContext.applicationId, folder.rstrip("/"), files_state(spark, folder))] = path
+    return read_parquet(spark, path)
+
+
+def _facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The published carts of ``folder``, published anew when its files have changed."""
+    path = _FACTS.get((spark.sparkContext.applicationId, folder.rstrip("/"), files_state(spark, folder)))
+    return read_parquet(spark, path) if path else cart_facts(spark, folder)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.products_bought_together(_table(spark, folder, CART_LINES), _facts(spark, folder))
+
+
+def product_sales_and_stock(spark: SparkSession, folder: str) -> DataFrame:
+    lines, products = _table(spark, folder, CART_LINES), _table(spark, folder, ARTICLES)
+    return facts.product_sales_and_stock(lines, _facts(spark, folder), products)
+
+
+def cart_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.cart_line_reconciliation(_table(spark, folder, CART_LINES), _facts(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.customer_segments(_facts(spark, folder))
+
+
 # --- audits ----------------------------------------------------------------------------------
 
 

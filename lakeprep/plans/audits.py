@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.numeric import percent
 from lakeprep.functions.text import email_status
 from lakeprep.operators.aggregates import group_count
 from lakeprep.operators.columns import qcol
-from lakeprep.operators.joins import can_broadcast, lookup_join
 from lakeprep.operators.profile import null_counts
 from lakeprep.plans.shop import CARTS, DIMENSIONS, TABLES, WIDE_JOINS
 from lakeprep.plans.wide import ShopLake
@@ -65,40 +64,33 @@ def orphan_key_report(lake: ShopLake) -> DataFrame:
     """Per dimension: cleaned cart rows with a NULL key, with a key no dimension row has, and the
     number of distinct such keys.
 
-    The cart table is scanned once: each dimension contributes its distinct ids (a unique key, so
-    the left joins never multiply rows) and a match flag, joined like the wide table's dimensions
-    (broadcast under the size bound, otherwise salted on hot keys); the six (dimension, key,
-    flags) facts per cart are then stacked and aggregated together.
+    The cart table is scanned once, and its rows are counted per dimension and key value before
+    anything is joined. Only those counts, one row per value, meet the dimensions' ids, so no hot
+    key reaches the join.
     """
-    carts = lake.cleaned(CARTS).df
-    facts = carts.select(*[spec.foreign_key for spec in WIDE_JOINS])
-    for i, spec in enumerate(WIDE_JOINS):
-        dim = lake.cleaned(spec.dimension).df
-        ids = dim.select(F.col("id").alias(f"_id{i}")).where(F.col(f"_id{i}").isNotNull()).distinct()
-        ids = ids.withColumn(f"_hit{i}", F.lit(True))
-        broadcast = can_broadcast(ids, lake.dimension_size_bound(spec.dimension))
-        salts = None if broadcast else lake.join_salts(spec.foreign_key)
-        facts = lookup_join(facts, ids, spec.foreign_key, "", key=f"_id{i}", broadcast=broadcast, salts=salts)
-        facts = facts.drop(f"_id{i}")
-    stacked = facts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(_DIMENSION_NAMES[spec.dimension]).alias("dimension"),
-                        F.col(spec.foreign_key).cast("bigint").alias("key"),
-                        F.col(f"_hit{i}").isNotNull().alias("hit"),
-                    )
-                    for i, spec in enumerate(WIDE_JOINS)
-                ]
+    keys = [
+        F.struct(F.lit(_DIMENSION_NAMES[s.dimension]).alias("dimension"), qcol(s.foreign_key).cast("bigint").alias("key"))
+        for s in WIDE_JOINS
+    ]
+    counts = group_count(lake.cleaned(CARTS).df.select(F.inline(F.array(*keys))), ["dimension", "key"], "n")
+    ids = _union(
+        [
+            lake.cleaned(s.dimension).df.select(
+                F.lit(_DIMENSION_NAMES[s.dimension]).alias("dimension"), F.col("id").cast("bigint").alias("key")
             )
-        )
-    )
-    orphan = F.col("key").isNotNull() & ~F.col("hit")
-    return stacked.groupBy("dimension").agg(
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(orphan).alias("orphan_keys"),
-        F.count_distinct(F.when(orphan, F.col("key"))).alias("orphan_values"),
+            for s in WIDE_JOINS
+        ]
+    ).distinct()
+    found = counts.join(ids.withColumn("hit", F.lit(True)), ["dimension", "key"], "left")
+    orphan = F.col("key").isNotNull() & F.col("hit").isNull()
+
+    def rows(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(0)).cast("bigint")
+
+    return found.groupBy("dimension").agg(
+        rows(F.col("key").isNull()).alias("null_keys"),
+        rows(orphan).alias("orphan_keys"),
+        F.count_if(orphan).alias("orphan_values"),
     )
 
 

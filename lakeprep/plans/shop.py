@@ -16,6 +16,7 @@ from lakeprep.plans.recipes import (
 )
 
 CARTS = "shop_carrito"
+CART_LINES = "shop_carrito_items"
 CUSTOMERS = "shop_clientes"
 ARTICLES = "articulos"
 CAMPAIGNS = "campanias_gp"

@@ -67,4 +67,25 @@ wide AS (
     LEFT JOIN order_statuses e ON c.estado = e.id
     LEFT JOIN payment_statuses p ON c.estado_pago = p.id
 ),
-paid AS (SELECT * FROM wide WHERE estado_ShEstp = 'Pago')
+paid AS (SELECT * FROM wide WHERE estado_ShEstp = 'Pago'),
+facts AS (
+    SELECT c.id, c.id_cliente, c.id_articulo_ppal, c.monto_DLS, c.cantidad,
+           DATE '1970-01-01' + CAST(floor(c.fecha_unix / 86400) AS INTEGER) AS fecha,
+           DATE '1970-01-01' + CAST(floor(c.fecha_pago / 86400) AS INTEGER) AS fecha_pago,
+           coalesce(upper(trim(c.provincia, ' ')), h.home) AS provincia,
+           upper(trim(c.courier, ' ')) AS courier,
+           g.campania, f.formapago, e.estado, p.estado AS estado_pago, coalesce(p.estado = 'Pago', false) AS pagado
+    FROM (
+        SELECT DISTINCT ON (id) * FROM shop_carrito
+        ORDER BY id, estado_fecha DESC NULLS LAST, estado_pago DESC NULLS LAST, estado DESC NULLS LAST,
+                 fecha_pago DESC NULLS LAST, monto DESC NULLS LAST, id_cliente DESC NULLS LAST,
+                 id_articulo_ppal DESC NULLS LAST, id_campania DESC NULLS LAST, id_fpago DESC NULLS LAST,
+                 monto_DLS DESC NULLS LAST, cantidad DESC NULLS LAST, fecha_unix DESC NULLS LAST,
+                 provincia DESC NULLS LAST, courier DESC NULLS LAST
+    ) c
+    LEFT JOIN (SELECT id, min(upper(trim(localidad, ' '))) AS home FROM shop_clientes GROUP BY id) h ON c.id_cliente = h.id
+    LEFT JOIN (SELECT id, min(campania) AS campania FROM campanias_gp GROUP BY id) g ON c.id_campania = g.id
+    LEFT JOIN (SELECT id, min(formapago) AS formapago FROM shop_formapago GROUP BY id) f ON c.id_fpago = f.id
+    LEFT JOIN (SELECT id, min(estado) AS estado FROM shop_carrito_estados GROUP BY id) e ON c.estado = e.id
+    LEFT JOIN (SELECT id, min(estado) AS estado FROM shop_carrito_estados_pago GROUP BY id) p ON c.estado_pago = p.id
+)
