@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from lakeprep.operators.columns import drop_columns, qcol, rename_columns
 from lakeprep.operators.profile import ColumnNulls, collect_null_counts, is_sparse
 from lakeprep.operators.rows import distinct_rows, epoch_to_date
-from lakeprep.session import new_work_dir
+from lakeprep.session import WorkTable
 
 
 @dataclass(frozen=True)
@@ -28,21 +28,21 @@ class Drop:
 
 @dataclass(frozen=True)
 class Distinct:
-    """Remove rows equal in every column."""
+    """Remove rows equal in every column.
+
+    ``materialize`` writes the result to the shared folder, so that profiles, key counts and the
+    rest of the job read it instead of repeating the shuffle; that also cuts the lineage.
+    """
+
+    materialize: bool = False
 
 
 @dataclass(frozen=True)
 class DropSparse:
-    """Remove unprotected columns with ``100 * nulls >= threshold * rows``.
-
-    ``materialize`` writes the input to the shared folder first when it ends in a shuffle (a
-    de-duplication), so the profile and the rest of the job read it once instead of
-    recomputing the shuffle; the written table also cuts the lineage.
-    """
+    """Remove unprotected columns with ``100 * nulls >= threshold * rows``."""
 
     threshold: float = 70.0
     keep: tuple[str, ...] = ()
-    materialize: bool = False
 
 
 @dataclass(frozen=True)
@@ -85,12 +85,6 @@ class Cleaned:
     source_columns: list[str] = field(default_factory=list)
 
 
-def _materialize(df: DataFrame, label: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def clean_table(df: DataFrame, recipe: Recipe) -> Cleaned:
     """Apply a recipe's steps in order and report what its sparse step removed."""
     origin = {c: c for c in df.columns}
@@ -110,9 +104,9 @@ def clean_table(df: DataFrame, recipe: Recipe) -> Cleaned:
             forget(sorted(before - set(df.columns)))
         elif isinstance(step, Distinct):
             df = distinct_rows(df)
-        elif isinstance(step, DropSparse):
             if step.materialize:
-                df = _materialize(df, f"{recipe.table}-deduplicated")
+                df = WorkTable(df, f"{recipe.table}-deduplicated").df
+        elif isinstance(step, DropSparse):
             protected = {k.lower() for k in step.keep}
             candidates = [c for c in df.columns if c.lower() not in protected]
             profile = collect_null_counts(df, candidates) if candidates else []

@@ -103,16 +103,23 @@ CART_NORMALISE = (
     Apply(("email",), normalize_email),
 )
 
+
+def cart_recipe(keep: tuple[str, ...] = (), sparse_threshold: float | None = SPARSE_THRESHOLD) -> Recipe:
+    """How carts are cleaned; ``keep`` names columns to take off the drop list.
+
+    Kept columns are never dropped as sparse. With ``sparse_threshold=None`` no column is.
+    """
+    kept = {c.lower() for c in keep}
+    drop = Drop(tuple(c for c in CART_DROP if c.lower() not in kept))
+    sparse = () if sparse_threshold is None else (DropSparse(sparse_threshold, (*CART_PROTECTED, *keep)),)
+    # The export's own text of the creation time, if kept, would clash with the renamed epoch column.
+    if "fecha" in kept:
+        raise ValueError("fecha is the cleaned name of fecha_unix; the export's own column can't be kept")
+    return Recipe(CARTS, (drop, Distinct(materialize=True), *sparse, *CART_NORMALISE))
+
+
 RECIPES: dict[str, Recipe] = {
-    CARTS: Recipe(
-        CARTS,
-        (
-            Drop(CART_DROP),
-            Distinct(),
-            DropSparse(SPARSE_THRESHOLD, CART_PROTECTED, materialize=True),
-            *CART_NORMALISE,
-        ),
-    ),
+    CARTS: cart_recipe(),
     CUSTOMERS: Recipe(
         CUSTOMERS,
         (

@@ -8,14 +8,15 @@ reports' plans.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakeprep.operators.joins import can_broadcast, hot_keys, lookup_join, size_bound_bytes
-from lakeprep.plans.recipes import Cleaned, clean_table
+from lakeprep.plans.recipes import Cleaned, Recipe, clean_table
 from lakeprep.plans.shop import CARTS, RECIPES, TABLES, WIDE_JOINS, JoinSpec
 from lakeprep.session import WorkTable, broadcast_limit_bytes, files_state, new_work_dir
 from lakeprep.sources.csv import read_csv
@@ -30,9 +31,12 @@ PUBLISH_ORDER = ("estado_ShEstp", "fecha")
 class ShopLake:
     """Source tables of the shop, their cleaned versions and the wide table built from them."""
 
-    def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, read_table: Callable[[str], DataFrame], recipes: Mapping[str, Recipe] | None = None
+    ):
         self.spark = spark
         self._read_table = read_table
+        self._recipes = {**RECIPES, **(recipes or {})}
         self._sources: dict[str, DataFrame] = {}
         self._cleaned: dict[str, Cleaned] = {}
         self._bounds: dict[str, int] = {}
@@ -43,12 +47,20 @@ class ShopLake:
         return cls(spark, lambda t: read_parquet(spark, f"{folder.rstrip('/')}/{t}.parquet"))
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, layout: Layout, schemas: dict | None = None) -> ShopLake:
+    def from_raw(
+        cls,
+        spark: SparkSession,
+        layout: Layout,
+        schemas: Mapping[str, T.StructType | str] | None = None,
+        recipes: Mapping[str, Recipe] | None = None,
+        reader_options: Mapping[str, str] | None = None,
+    ) -> ShopLake:
         """Tables in the raw layer: comma-separated CSV, types inferred unless a schema is given."""
-        schemas = schemas or {}
+        schemas, options = schemas or {}, reader_options or {}
         return cls(
             spark,
-            lambda t: read_csv(spark, layout.raw(t), infer=t not in schemas, schema=schemas.get(t)),
+            lambda t: read_csv(spark, layout.raw(t), infer=t not in schemas, schema=schemas.get(t), **options),
+            recipes,
         )
 
     def source(self, table: str) -> DataFrame:
@@ -58,7 +70,7 @@ class ShopLake:
 
     def cleaned(self, table: str) -> Cleaned:
         if table not in self._cleaned:
-            self._cleaned[table] = clean_table(self.source(table), RECIPES[table])
+            self._cleaned[table] = clean_table(self.source(table), self._recipes[table])
         return self._cleaned[table]
 
     def clean_all(self, tables: tuple[str, ...] = TABLES, parallelism: int = 8) -> dict[str, Cleaned]:
@@ -70,7 +82,7 @@ class ShopLake:
         missing = [t for t in tables if t not in self._cleaned]
         if len(missing) > 1:
             with ThreadPoolExecutor(max_workers=min(parallelism, len(missing))) as pool:
-                done = dict(zip(missing, pool.map(lambda t: clean_table(self.source(t), RECIPES[t]), missing)))
+                done = dict(zip(missing, pool.map(lambda t: clean_table(self.source(t), self._recipes[t]), missing)))
             self._cleaned.update(done)
         return {t: self.cleaned(t) for t in tables}
 
@@ -101,13 +113,13 @@ class ShopLake:
         """Hot values of a cart foreign key and how many salt values each needs.
 
         A value is hot when it holds more than half of an average shuffle partition's carts. The
-        counts come from the stored carts' key column (a pruned scan and a partial aggregate);
-        cleaning only removes copies, so they bound the cleaned counts.
+        counts come from the de-duplicated carts, which cleaning has written as Parquet: a scan of
+        one column and a partial aggregate, whatever format the source has.
         """
         carts = self.cleaned(CARTS)
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        rows = carts.profiled_rows or self.source(CARTS).count()
-        return hot_keys(self.source(CARTS), foreign_key, max(1, rows // (2 * partitions)))
+        rows = carts.profiled_rows or carts.df.count()
+        return hot_keys(carts.df, foreign_key, max(1, rows // (2 * partitions)))
 
     def settle(self, tables: Sequence[str]) -> None:
         """Write the cleaned ``tables`` once, so that whatever reads them later does not clean them again."""
@@ -126,7 +138,7 @@ class ShopLake:
             spec.suffix,
             merge=spec.merge,
             broadcast=broadcast,
-            # Hot keys are counted on stored carts; a stream has none and needs none.
+            # Hot keys are counted on de-duplicated carts; a stream has none and needs none.
             salts=None if broadcast or fact.isStreaming else self.join_salts(spec.foreign_key),
         )
 

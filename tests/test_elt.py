@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakeprep.plans import elt
-from lakeprep.plans.shop import CARTS, ORIGIN_DELIMITERS, TABLES
+from lakeprep.plans.shop import CARTS, ORIGIN_DELIMITERS, TABLES, cart_recipe
 from lakeprep.session import new_work_dir
 from lakeprep.sources.csv import read_csv, write_csv
 from lakeprep.sources.layout import Layout
@@ -67,10 +67,40 @@ def test_landing_trims_keeps_null_text_and_reads_each_delimiter(spark):
 
 
 def test_inference_reads_leading_zeros_as_numbers_and_keeps_commas_as_text(spark):
-    path = new_work_dir(spark, "test-infer-edges")
+    path = f"{new_work_dir(spark, 'test-infer-edges')}/codes"
     lines = ["code,amount,day", '007,"1,5",2020-01-02', "010,2,2020-01-03"]
     spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
     df = read_csv(spark, path, infer=True)
     types = dict(df.dtypes)
     assert types["code"] == "bigint" and types["amount"] == "string" and types["day"] == "date"
     assert sorted(r["code"] for r in df.collect()) == [7, 10]
+
+
+def test_own_roots_names_schemas_recipe_and_line_breaks(spark, small_folder):
+    layout = Layout(
+        new_work_dir(spark, "test-own"),
+        origin_folder=new_work_dir(spark, "test-own-exports"),
+        trusted_folder=new_work_dir(spark, "test-own-trusted"),
+        file_names={CARTS: "Carts 2023.csv"},
+    )
+    tables = {t: spark.read.parquet(os.path.join(small_folder, f"{t}.parquet")) for t in TABLES}
+    # Made-up comments with line breaks, quotes, delimiters and outer spaces.
+    comment = F.when(F.col("id") % 2 == 0, F.concat(F.lit(' a;"b",\n\nc '), F.col("id").cast("string"), F.lit("\n")))
+    tables[CARTS] = tables[CARTS].withColumn("comentarios", comment)
+    for t, df in tables.items():
+        write_csv(df.coalesce(1), layout.origin(t), sep=ORIGIN_DELIMITERS[t], ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    settings = elt.FlowSettings(
+        schemas={t: df.schema for t, df in tables.items()},
+        recipes={CARTS: cart_recipe(keep=("comentarios", "fecha_entrega"), sparse_threshold=None)},
+        reader_options={"multiLine": "true"},
+        keep_spaces=True,
+    )
+    counts = {r["table_name"]: r["rows"] for r in elt.run_elt(spark, layout, settings).collect()}
+    assert counts[CARTS] == tables[CARTS].count()
+    assert layout.origin(CARTS).endswith("/Carts 2023.csv") and not layout.trusted().startswith(layout.root)
+    trusted = spark.read.parquet(layout.trusted())
+    assert {"comentarios", "codigo_cupon"} <= set(trusted.columns) and "tarjeta_numero" not in trusted.columns
+    assert dict(trusted.dtypes)["fecha_entrega"] == "date"
+    wanted = tables[CARTS].select("id", "comentarios", "codigo_cupon").distinct()
+    got = trusted.select("id", "comentarios", "codigo_cupon").distinct()
+    assert wanted.exceptAll(got).count() == 0 and got.exceptAll(wanted).count() == 0
