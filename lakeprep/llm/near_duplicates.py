@@ -162,9 +162,9 @@ def _lacking(sequence: np.ndarray, other: np.ndarray) -> list[int]:
 
 
 def _met(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``, and where not, samples of what each text has alone."""
-    names = ["a", "b", "linked", "only_a", "only_b"]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    """``pairs`` (``a``, ``b``) with ``linked``, both sizes, and if not linked, samples of what each text has alone."""
+    names = ["a", "b", "linked", "n_a", "n_b", "only_a", "only_b"]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
     schema = pa.schema(list(zip(names, kinds)))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,13 +177,13 @@ def _met(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
                 one, other = last[1], shingles(batch.column(3)[i].as_buffer().to_pybytes())
                 linked = similarity(one, other) >= SIMILARITY
                 alone = ([], []) if linked else (_lacking(one, other), _lacking(other, one))
-                rows.append(dict(zip(names, (a, b, linked, *alone))))
+                rows.append(dict(zip(names, (a, b, linked, len(one), len(other), *alone))))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b"
     )
-    types = "a long, b long, linked boolean, only_a array<long>, only_b array<long>"
+    types = "a long, b long, linked boolean, n_a long, n_b long, only_a array<long>, only_b array<long>"
     return WorkTable(joined.select("a", "b", "ta", "tb").mapInArrow(meet, types), label).df
 
 
@@ -229,12 +229,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     first = _met(pairs, texts, "near-first")
 
     vain = first.where("not linked")
-    sides = vain.select(F.col("a").alias("hub"), F.col("b").alias("first"), F.explode("only_b").alias("own")).unionByName(
-        vain.select(F.col("b").alias("hub"), F.col("a").alias("first"), F.explode("only_a").alias("own"))
+    sides = vain.select(F.col("a").alias("hub"), F.col("b").alias("first"), F.col("n_b").alias("n"), F.explode("only_b").alias("own"))
+    sides = sides.unionByName(
+        vain.select(F.col("b").alias("hub"), F.col("a").alias("first"), F.col("n_a").alias("n"), F.explode("only_a").alias("own"))
     )
-    sizes = classes.select(F.col("first").alias("_id"), "n")
-    again = balanced_lookup(sides.select(F.xxhash64("hub", "own").alias("bucket"), "first").distinct(), sizes, "first", "_id")
-    seconds = _meetings(again.drop("_id"), "near-again").join(first.select("a", "b"), ["a", "b"], "left_anti")
+    again = sides.select(F.xxhash64("hub", "own").alias("bucket"), "first", "n").distinct()
+    seconds = _meetings(again, "near-again").join(first.select("a", "b"), ["a", "b"], "left_anti")
     links = first.where("linked").select("a", "b").unionByName(_met(seconds, texts, "near-second").where("linked").select("a", "b"))
 
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
