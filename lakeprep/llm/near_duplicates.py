@@ -6,11 +6,12 @@ share shingles *and* their order. Two texts link when an alignment of their shin
 at least 0.8 of their union, the same bound as a Jaccard similarity of 0.8 for texts in one order.
 
 Equal texts are merged first, so any number of copies costs one row each. Texts that share a sample
-form a bucket, in which every text meets the few members that occur in the largest buckets: in a
-family of copies, its originals. Two texts can be similar to each other and not to such a member
-only through shingles that the member lacks. So each pair that met in vain leaves samples of those
-shingles, which form buckets for a second meeting. A family of thousands thus needs a few comparisons
-per member, and no bucket is cut short.
+form a bucket. In a small bucket all texts are compared. In a larger one each meets the few members
+that occur in the largest buckets: in a family of copies, its originals. That joins most of a family.
+Links between the groups that this leaves are then searched for without samples: texts of larger
+buckets are compared wherever they share one of their rarest shingles, of which each has so many that
+no similar pair is without a common one. A template's own shingles are frequent, so texts that have
+only the template in common do not meet, and no pair of a bucket is left out.
 
 Defined results: a NULL text counts as an empty one, and empty texts are copies of each other. Texts
 under five words form one shingle. Rows with a NULL id are left out; equal ids count as one document.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.llm.batches import small_batches
@@ -38,8 +39,8 @@ SAMPLED = 4
 # Members of a bucket that all others meet.
 HUBS = 6
 
-# Samples of the shingles that one text of a dissimilar pair has alone.
-SECOND_SAMPLES = 8
+# Shingles are counted in this many counters (as a power of two). Collisions only cost time.
+COUNTER_BITS = 20
 
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
@@ -155,17 +156,9 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _lacking(sequence: np.ndarray, other: np.ndarray) -> list[int]:
-    """Minimum hashes of the shingles of ``sequence`` that ``other`` lacks."""
-    own = np.setdiff1d(sequence, other)
-    return _mixed(own[None, :] * _SEED[:SECOND_SAMPLES]).min(1).view(np.int64).tolist() if len(own) else []
-
-
-def _met(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``, both sizes, and if not linked, samples of what each text has alone."""
-    names = ["a", "b", "linked", "n_a", "n_b", "only_a", "only_b"]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    schema = pa.schema(list(zip(names, kinds)))
+def _linked(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose texts are similar."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[int | None, np.ndarray] = (None, np.empty(0, np.uint64))
@@ -174,30 +167,30 @@ def _met(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
             for i, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                 if last[0] != a:
                     last = a, shingles(batch.column(2)[i].as_buffer().to_pybytes())
-                one, other = last[1], shingles(batch.column(3)[i].as_buffer().to_pybytes())
-                linked = similarity(one, other) >= SIMILARITY
-                alone = ([], []) if linked else (_lacking(one, other), _lacking(other, one))
-                rows.append(dict(zip(names, (a, b, linked, len(one), len(other), *alone))))
+                if similarity(last[1], shingles(batch.column(3)[i].as_buffer().to_pybytes())) >= SIMILARITY:
+                    rows.append({"a": a, "b": b})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b"
     )
-    types = "a long, b long, linked boolean, n_a long, n_b long, only_a array<long>, only_b array<long>"
-    return WorkTable(joined.select("a", "b", "ta", "tb").mapInArrow(meet, types), label).df
+    return WorkTable(joined.select("a", "b", "ta", "tb").mapInArrow(meet, "a long, b long"), label).df
 
 
-def _meetings(rows: DataFrame, label: str) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts that meet, from ``rows`` of ``bucket``, text id ``first`` and size ``n``."""
-    rows = WorkTable(rows, f"{label}-rows").df
+def _meetings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``a``, ``b``) of texts that meet, and the texts (``first``) that did not meet all of a bucket.
+
+    ``rows`` has ``bucket``, text id ``first`` and size ``n``.
+    """
+    rows = WorkTable(rows, "near-rows").df
     shared = rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = balanced_lookup(rows, WorkTable(shared, f"{label}-shared").df, "bucket", "_bucket")
-    members = WorkTable(members.where("members is not null").drop("_bucket"), f"{label}-members").df
+    members = balanced_lookup(rows, WorkTable(shared, "near-shared").df, "bucket", "_bucket")
+    members = WorkTable(members.where("members is not null").drop("_bucket"), "near-members").df
     fame = members.groupBy(F.col("first").alias("_first")).agg(F.sum("members").alias("fame"))
-    known = balanced_lookup(members, WorkTable(fame, f"{label}-fame").df, "first", "_first")
+    known = balanced_lookup(members, WorkTable(fame, "near-fame").df, "first", "_first")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("fame"), "first"))
     hubs = known.withColumn("rank", rank).where(F.col("rank") <= HUBS).groupBy(F.col("bucket").alias("_bucket"))
-    hubs = WorkTable(hubs.agg(F.collect_list(F.struct(F.col("first").alias("id"), "n")).alias("hubs")), f"{label}-hubs").df
+    hubs = WorkTable(hubs.agg(F.collect_list(F.struct(F.col("first").alias("id"), "n")).alias("hubs")), "near-hubs").df
     # Members of a family share most of their buckets and these their hubs, so a member's hubs are
     # merged before they become pairs: one row per member and bucket, then one per pair.
     met = balanced_lookup(members.select("bucket", "first", "n"), hubs, "bucket", "_bucket")
@@ -207,9 +200,94 @@ def _meetings(rows: DataFrame, label: str) -> DataFrame:
         "hubs", lambda h: (h.id != F.col("first")) & (F.least("n", h.n) >= SIMILARITY * F.greatest("n", h.n))
     )
     met = met.select("first", F.explode(alike).alias("hub"))
-    return WorkTable(
-        met.select(F.least("first", "hub.id").alias("a"), F.greatest("first", "hub.id").alias("b")).distinct(), f"{label}-pairs"
-    ).df
+    pairs = met.select(F.least("first", "hub.id").alias("a"), F.greatest("first", "hub.id").alias("b")).distinct()
+    # With one member more than hubs, every pair has a hub.
+    crowded = members.where(F.col("members") > HUBS + 1).select("first").distinct()
+    return WorkTable(pairs, "near-pairs").df, WorkTable(crowded, "near-crowded").df
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur in ``texts`` (``t``)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for t in batch.column(0):
+                np.add.at(counts, _counter(_numbered(shingles(t.as_buffer().to_pybytes()))), 1)
+        # What occurs once in a task is rare enough to go first.
+        filled = np.flatnonzero(counts > 1)
+        yield pa.record_batch([pa.array(filled, pa.int32()), pa.array(counts[filled])], ["counter", "n"])
+
+    table = texts.select("t").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+    counts[table["counter"]] = np.minimum(table["n"], np.iinfo(np.uint32).max)
+    return counts
+
+
+def _counter(sequence: np.ndarray) -> np.ndarray:
+    return (sequence >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def rarest(sequence: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first numbered shingles in an order that all texts share, rare ones before frequent ones.
+
+    A similar text has at least 0.8 of all shingles of ``sequence``, so it has one of these.
+    """
+    sequence = _numbered(sequence)
+    order = np.lexsort((sequence, counts[_counter(sequence)]))
+    return sequence[order[: int((1 - SIMILARITY) * len(sequence) + 1e-9) + 1]]
+
+
+def _remaining(texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that may be similar, from ``texts`` of ``id``, ``component``, ``t``.
+
+    If the first shingle that two texts share, in the common order, has ``left`` shingles from it to
+    the end of a text, they share at most the smaller ``left``. That must reach what similar texts of
+    their sizes share, which takes one text where it reaches what two texts of its own size share: a
+    ``near`` one.
+    """
+    counts = _shingle_counts(texts)
+    names = ["bucket", "id", "component", "n", "left"]
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, found = [], [np.empty(0, np.uint64)]
+            for t in batch.column(2):
+                sequence = shingles(t.as_buffer().to_pybytes())
+                sizes.append(len(sequence))
+                found.append(rarest(sequence, counts))
+            each = [len(f) for f in found[1:]]
+            n = np.repeat(np.array(sizes, np.int64), each)
+            left = n - np.concatenate([np.empty(0, np.int64), *map(np.arange, each)])
+            ids, components = (np.repeat(batch.column(i).to_numpy(), each) for i in (0, 1))
+            yield pa.record_batch([pa.array(x) for x in (np.concatenate(found).view(np.int64), ids, components, n, left)], names)
+
+    def enough(left: Column, sizes: Column) -> Column:
+        return left >= SIMILARITY / (1 + SIMILARITY) * sizes - 1e-9
+
+    rows = texts.select("id", "component", "t").mapInArrow(explode, "bucket long, id long, component long, n long, left long")
+    rows = WorkTable(rows.withColumn("near", enough(F.col("left"), 2 * F.col("n"))), "near-rare").df
+    mixed = rows.groupBy(F.col("bucket").alias("_bucket")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("near").alias("any_near")
+    )
+    mixed = WorkTable(mixed.where("low < high and any_near").select("_bucket", F.lit(True).alias("mixed")), "near-mixed").df
+    rows = WorkTable(balanced_lookup(rows, mixed, "bucket", "_bucket").where("mixed").drop("_bucket", "mixed"), "near-left").df
+    # Most of a bucket is often one group already. Only the others, the strays, have someone to meet.
+    main = WorkTable(rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.mode("component").alias("main")), "near-main").df
+    rows = WorkTable(balanced_lookup(rows, main, "bucket", "_bucket").drop("_bucket"), "near-sided").df
+    stray = F.struct("id", "component", "n", "left")
+    strays = rows.where("component != main").groupBy(F.col("bucket").alias("_bucket")).agg(
+        F.collect_list(F.when(F.col("near"), stray)).alias("near_strays"),
+        F.collect_list(F.when(~F.col("near"), stray)).alias("far_strays"),
+    )
+    met = balanced_lookup(rows, WorkTable(strays, "near-strays").df, "bucket", "_bucket")
+    others = F.when(F.col("near") & (F.col("component") == F.col("main")), F.concat("near_strays", "far_strays"))
+    alike = F.filter(
+        others.otherwise(F.col("near_strays")),
+        lambda s: (s.component != F.col("component")) & enough(F.least("left", s.left), F.col("n") + s.n),
+    )
+    met = met.select("id", F.explode(alike).alias("other"))
+    return met.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,25 +298,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         sketched.groupBy("digest").agg(F.min("id").alias("first"), F.min_by("n", "id").alias("n"), F.min_by("samples", "id").alias("samples")),
         "near-classes",
     ).df
-    pairs = _meetings(classes.select(F.explode("samples").alias("bucket"), "first", "n"), "near")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    pairs, crowded = _meetings(classes.select(F.explode("samples").alias("bucket"), "first", "n"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded.select(F.col("first").alias("id"))).distinct()
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    # Only texts that some pair names are kept. The hint makes the plan the same at every size.
+    # Only texts that may be compared are kept. The hint makes the plan the same at every size.
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), body.alias("t")).join(wanted.hint("merge"), "id", "left_semi")
     texts = WorkTable(texts.dropDuplicates(["id"]), "near-texts").df
-    first = _met(pairs, texts, "near-first")
-
-    vain = first.where("not linked")
-    sides = vain.select(F.col("a").alias("hub"), F.col("b").alias("first"), F.col("n_b").alias("n"), F.explode("only_b").alias("own"))
-    sides = sides.unionByName(
-        vain.select(F.col("b").alias("hub"), F.col("a").alias("first"), F.col("n_a").alias("n"), F.explode("only_a").alias("own"))
-    )
-    again = sides.select(F.xxhash64("hub", "own").alias("bucket"), "first", "n").distinct()
-    seconds = _meetings(again, "near-again").join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = first.where("linked").select("a", "b").unionByName(_met(seconds, texts, "near-second").where("linked").select("a", "b"))
-
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = WorkTable(connected_components(classes.select(F.col("first").alias("node")), edges), "near-groups").df
+    links = _linked(pairs, texts, "near-first").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    nodes = classes.select(F.col("first").alias("node"))
+    groups = WorkTable(connected_components(nodes, links), "near-groups").df
+
+    apart = crowded.join(groups, F.col("first") == F.col("node")).select(F.col("first").alias("id"), "component")
+    pairs = WorkTable(_remaining(texts.join(apart, "id")).join(pairs, ["a", "b"], "left_anti"), "near-remaining").df
+    more = _linked(pairs, texts, "near-second").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    if not more.isEmpty():
+        groups = WorkTable(connected_components(nodes, links.unionByName(more)), "near-joined").df
     named = classes.select("digest", "first").join(groups, F.col("first") == F.col("node")).select(
         F.col("digest").alias("_digest"), "component"
     )

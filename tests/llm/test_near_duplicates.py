@@ -73,3 +73,31 @@ def test_groups_hold_copies_and_near_copies_and_nothing_else(spark):
     assert all(got[i] == i for i, _ in rows if i not in grouped)
     assert [got[9000 + i] for i in range(6)] == [9000, 9000, 9002, 9002, 9004, 0]
     assert nd.near_duplicates(table.limit(0)).count() == 0
+
+
+def grouped_by_brute_force(texts):
+    """The smallest index of each text's group, with every pair compared."""
+    sequences = [nd.shingles(t.encode()) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sequences):
+        for j in range(i):
+            if group[i] != group[j] and nd.similarity(a, sequences[j]) >= nd.SIMILARITY:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_pairs_within_a_large_template_family_are_found(spark):
+    rng = random.Random(3)
+    template = [f"common{i}" for i in range(109)]
+    texts = []
+    for pair in range(350):
+        # 105 of 124 shingles are the template's; two texts share 6 or 7 more.
+        shared = [f"pair{pair}x{k}" for k in range(6 + pair % 2)]
+        for side in "ab":
+            texts.append(" ".join(template + shared + [f"{side}{pair}x{k}" for k in range(19 - len(shared))]))
+    rng.shuffle(texts)
+    expected = grouped_by_brute_force(texts)
+    assert len(set(expected)) == 350
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in nd.near_duplicates(table).collect()} == dict(enumerate(expected))
