@@ -101,3 +101,16 @@ def test_pairs_within_a_large_template_family_are_found(spark):
     assert len(set(expected)) == 350
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.group_id for r in nd.near_duplicates(table).collect()} == dict(enumerate(expected))
+
+
+def test_long_near_copies_among_short_pages_with_their_passage_are_found(spark):
+    passage = [f"common{i}" for i in range(104)]
+    texts = [" ".join([*passage, f"short{i}"]) for i in range(150)]
+    for pair in range(120):
+        # The short pages have under 0.8 of these texts' sizes.
+        shared = [f"pair{pair}x{k}" for k in range(13)]
+        texts += [" ".join(passage + shared + [f"{side}{pair}x{k}" for k in range(14)]) for side in "ab"]
+    expected = grouped_by_brute_force(texts)
+    assert len(set(expected)) == 121
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in nd.near_duplicates(table).collect()} == dict(enumerate(expected))
