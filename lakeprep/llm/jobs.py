@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import bpe, embeddings, language, mixing, near_duplicates, quality, secrets, warc
+from lakeprep.llm import alignment, bpe, embeddings, exact_duplicates, language, mixing, near_duplicates, quality, secrets, warc
 from lakeprep.session import WorkTable, new_work_dir
 
 
@@ -21,6 +21,12 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(path: str | None = None) -> bytes:
+    """The SentencePiece model at ``path``, or the one that the folder in ``TOKENIZER_DIR`` holds."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer_json()
@@ -101,3 +107,15 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9, and the group that links lead to."""
     return embeddings.near_embeddings(_read(spark, folder, "embeddings"))
+
+
+def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's exact duplicates: which one stays, and how many there are."""
+    return exact_duplicates.exact_duplicates(_read(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens by two tokenizers line up, with a digest of the groups."""
+    aligned = alignment.align(_read(spark, folder, "documents"), tokenizer_json(), piece_model())
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", *alignment.COUNTS, digest.alias("groups_sha256"))
