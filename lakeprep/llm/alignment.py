@@ -5,14 +5,14 @@ be cut for both; between two such cuts lies a group of tokens that belong togeth
 by divide and conquer: locate one near the middle of an interval by bisection, then treat both halves the
 same way; an interval without a shared cut is a group.
 
-Two tokens that end together are linked. How often each pair of ids is linked in the whole corpus tells
-which token of one vocabulary stands for which of the other, so the corpus is read twice: to count pairs,
-and to describe each document with the counts. Of two tokens that end together one is the other's ending,
-so there are never more pairs than the two vocabularies have bytes, however large the corpus is. That
-bounds the table of counts that every task receives.
-
 Neither tokenizer joins a word's end with the space after it. So texts are cut there, and each distinct
-word is encoded and aligned once per task.
+word is encoded and aligned once per task. The aligned tokens are written as a table, which costs about as
+much disk as the texts.
+
+Two tokens that end together are linked. How often each pair of ids is linked in the whole corpus tells
+which token of one vocabulary stands for which of the other. Of two tokens that end together one is the
+other's ending, so there are never more pairs than the two vocabularies have bytes, however large the
+corpus is. That bounds the table of counts that every task receives.
 
 Defined results: the first tokenizer (byte-level BPE) reads a space and the text, the second
 (SentencePiece, which adds that space itself) the text. Special tokens spelled out in a text are plain
@@ -22,8 +22,8 @@ text. A text has no tokens if it is NULL or empty, or if the tokens of either do
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.llm.batches import small_batches
 from lakeprep.llm.bpe import piece_bytes
+from lakeprep.session import WorkTable
 
 # Distinct words, and bytes of them, that a task's table holds before it starts anew.
 TABLE_WORDS = 200_000
@@ -41,29 +42,44 @@ TABLE_BYTES = 16_000_000
 JOINED_WORDS = 1000
 
 # Bytes of text that pass through one step of a task at a time.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 4_000_000
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 ALIGNED = "struct<groups:string," + ",".join(f"{c}:long" for c in COUNTS) + ">"
 
+# An aligned token is its id times 4, plus these marks.
+IS_SECOND, IS_LAST = 2, 1
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """The places (i, j) with ``a[i] == b[j]``, in order; both lists ascend and end with the same number."""
-    found = [(len(a) - 1, len(b) - 1)]
-    open_intervals = [(0, len(a) - 1, 0, len(b) - 1)]
-    while open_intervals:
-        a0, a1, b0, b1 = open_intervals.pop()
-        if a0 == a1 or b0 == b1:
-            continue
-        middle = (a0 + a1) // 2
-        for step in range(a1 - a0):  # outwards from the middle, left and right in turn
-            i = middle - (step + 1) // 2 if step % 2 else middle + step // 2
-            j = bisect_left(b, a[i], b0, b1)
-            if j < b1 and b[j] == a[i]:
-                found.append((i, j))
-                open_intervals += [(a0, i, b0, j), (i + 1, a1, j + 1, b1)]
-                break
-    return sorted(found)
+
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places i and j, in order, where ``a[i] == b[j]``; both arrays ascend.
+
+    All open intervals take their next step at once: look for an end of ``a`` near the interval's middle
+    among those of ``b``; found, it cuts the interval in two, else the next one outwards is tried.
+    """
+    found = [np.zeros((2, 0), np.int64)]
+    a0, a1, b0, b1, step = (np.array([n]) for n in (0, len(a), 0, len(b), 0))
+    while len(step := step[(some := (step < a1 - a0) & (b0 < b1))]):
+        a0, a1, b0, b1 = a0[some], a1[some], b0[some], b1[some]
+        away = (step + 1) // 2
+        i = (a0 + a1) // 2 + np.where(step % 2, -away, away)
+        j = np.searchsorted(b, a[i])
+        cut = j < b1
+        cut[cut] = b[j[cut]] == a[i[cut]]
+        found.append(np.stack([i[cut], j[cut]]))
+        on, new = ~cut, np.zeros(cut.sum(), np.int64)
+        a0, a1, b0, b1, step = (
+            np.concatenate(parts)
+            for parts in (
+                (a0[on], a0[cut], i[cut] + 1),
+                (a1[on], i[cut], a1[cut]),
+                (b0[on], b0[cut], j[cut] + 1),
+                (b1[on], j[cut], b1[cut]),
+                (step[on] + 1, new, new),
+            )
+        )
+    i, j = np.concatenate(found, axis=1)
+    return np.sort(i), np.sort(j)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -84,8 +100,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, offsets - offsets[0])
 
 
-class Vocabularies:
-    """Both tokenizers, and the bytes that each of their ids stands for."""
+def _starts(counts: np.ndarray) -> np.ndarray:
+    """Where each of the runs of ``counts`` items begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts)])
+
+
+class AlignedWords:
+    """Distinct words with the aligned tokens of both tokenizers, each encoded when it is first met."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         # Tasks already use every core, so the tokenizers start no threads of their own.
@@ -98,100 +119,79 @@ class Vocabularies:
         self._a.no_padding()
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=piece_model)
-        self.bytes_a = piece_bytes(tokenizer_json)
+        self._sizes_a = np.array([len(p) for p in piece_bytes(tokenizer_json)])
         pieces = [self._b.id_to_piece(i).replace("▁", " ") for i in range(self._b.get_piece_size())]
         if any(" " in piece.lstrip(" ") for piece in pieces):
             raise ValueError("the SentencePiece model joins words, so texts cannot be cut between them")
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
-
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each word, by the first and by the second tokenizer."""
-        # Plain words may stand side by side in one string without changing each other's tokens.
-        plain = [i for i, w in enumerate(words) if w[1:2].strip() and w[-1:].strip()]
-        alone = sorted(set(range(len(words))) - set(plain))
-        groups = [[i] for i in alone] + [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
-        first: list[list[int]] = [[] for _ in words]
-        encoded = self._a.encode_batch(["".join(words[i] for i in g) for g in groups], add_special_tokens=False)
-        for encoding, group in zip(encoded, groups):
-            begins = np.cumsum([0, *(len(words[i]) for i in group[:-1])])
-            starts = np.searchsorted(begins, [start for start, _ in encoding.offsets], "right") - 1
-            for token, word in zip(encoding.ids, starts.tolist()):
-                first[group[word]].append(token)
-        return first, self._b.encode([w[1:] for w in words], num_threads=1)
-
-
-class AlignedWords:
-    """Distinct words with their groups and links, and how often each was met since the table began."""
-
-    def __init__(self, vocabularies: Vocabularies, pairs: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
-        self._vocabularies, self._pairs = vocabularies, pairs
-        self.clear()
+        self._bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
+        self._sizes_b = np.array([len(p) for p in self._bytes_b])
+        self._clear()
 
-    def clear(self) -> None:
+    def _clear(self) -> None:
         self._rows: dict[str, int] = {}
         self._bytes = 0
-        self.spelled = np.empty(0, bool)
-        self.groups: list[str] = []
-        self.numbers = np.empty((0, len(COUNTS)), np.int64)
-        self.links = np.empty(0, np.int64)
-        self.link_word = np.empty(0, np.int64)
-        self.met = np.empty(0, np.int64)
+        self._exact = np.empty(0, bool)
+        self._tokens, self._count = np.empty(0, np.int32), np.empty(0, np.int64)
 
-    def full(self) -> bool:
-        return len(self._rows) > TABLE_WORDS or self._bytes > TABLE_BYTES
+    def _first_ids(self, words: list[str], alone: int) -> np.ndarray:
+        """The first tokenizer's ids of all words; those from ``alone`` on may stand side by side in one
+        string, because a single space begins them and none ends them."""
+        texts = words[:alone] + ["".join(words[i : i + JOINED_WORDS]) for i in range(alone, len(words), JOINED_WORDS)]
+        encoded = self._a.encode_batch(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int64)
 
     def _add(self, words: list[str]) -> None:
-        spelled, numbers, links, link_word = [], [], [], []
-        bytes_a, bytes_b = self._vocabularies.bytes_a, self._vocabularies.bytes_b
-        for word, a, b in zip(words, *self._vocabularies.encode(words)):
-            text = word.encode()
-            exact = b"".join([bytes_a[i] for i in a]) == text == b"".join([bytes_b[i] for i in b])
-            spelled.append(exact)
-            cuts = shared_cuts(_ends(a, bytes_a), _ends(b, bytes_b)) if exact and a and b else []
-            parts, i0, j0 = [], 0, 0
-            for i, j in cuts:
-                parts.append(",".join(map(str, a[i0 : i + 1])) + "|" + ",".join(map(str, b[j0 : j + 1])) + ";")
-                links.append(a[i] << 32 | b[j])
-                i0, j0 = i + 1, j + 1
-            link_word += [len(self._rows) + len(spelled) - 1] * len(cuts)
-            self.groups.append("".join(parts))
-            numbers.append((len(a), len(b), len(cuts), len(cuts), 0, 0))
-            self._bytes += len(text)
-        added = np.array(numbers, np.int64).reshape(-1, len(COUNTS))
-        links, link_word = np.array(links, np.int64), np.array(link_word, np.int64)
-        if self._pairs and len(self._pairs[0]) and len(links):
-            known, count, is_best = self._pairs
-            at = np.minimum(np.searchsorted(known, links), len(known) - 1)
-            # Pairs that only texts without tokens hold were not counted.
-            counted = known[at] == links
-            at, new = at[counted], link_word[counted] - len(self._rows)
-            np.add.at(added, (new, 4), is_best[at])
-            np.add.at(added, (new, 5), count[at])
-        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
-        self.spelled = np.concatenate([self.spelled, np.array(spelled, bool)])
-        self.numbers = np.concatenate([self.numbers, added])
-        self.links, self.link_word = np.concatenate([self.links, links]), np.concatenate([self.link_word, link_word])
-        self.met = np.concatenate([self.met, np.zeros(len(words), np.int64)])
+        plain = [bool(w[1:2].strip() and w[-1:].strip()) for w in words]
+        words = [w for w, p in zip(words, plain) if not p] + [w for w, p in zip(words, plain) if p]
+        text = "".join(words).encode()
+        begin = _starts([len(w.encode()) for w in words])
+        a = self._first_ids(words, len(words) - sum(plain))
+        a_end = np.cumsum(self._sizes_a[a])
+        if len(a) and a_end[-1] != len(text):
+            raise ValueError("the first tokenizer is no byte-level one: its tokens don't spell the text")
+        a_word = np.searchsorted(begin[1:], a_end)
+
+        lists = self._b.encode([w[1:] for w in words], num_threads=1)
+        b = np.fromiter(chain.from_iterable(lists), np.int64)
+        b_word = np.repeat(np.arange(len(words)), [len(x) for x in lists])
+        spelled = b"".join([self._bytes_b[i] for i in b.tolist()])
+        b_begin = _starts(np.bincount(b_word, self._sizes_b[b], len(words)).astype(np.int64))
+        edges = zip(begin.tolist(), begin[1:].tolist(), b_begin.tolist(), b_begin[1:].tolist())
+        exact = np.array([text[s:e] == spelled[t:f] for s, e, t, f in edges])
+        b_end = np.cumsum(self._sizes_b[b]) + (begin - b_begin)[b_word]
+
+        a, a_end, a_word = (x[exact[a_word]] for x in (a, a_end, a_word))
+        b, b_end, b_word = (x[exact[b_word]] for x in (b, b_end, b_word))
+        i, j = shared_cuts(a_end, b_end)
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[i], last_b[j] = IS_LAST, IS_LAST
+        # Each group's tokens lie together, those of the first tokenizer before those of the second.
+        place = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
+        tokens = np.concatenate([a * 4 + last_a, b * 4 + IS_SECOND + last_b])[np.argsort(place, kind="stable")]
 
-    def look_up(self, words: pa.Array) -> np.ndarray:
-        """The row of each word; new words are encoded and aligned."""
+        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
+        self._bytes += len(text)
+        self._exact = np.concatenate([self._exact, exact])
+        self._tokens = np.concatenate([self._tokens, tokens.astype(np.int32)])
+        self._count = np.concatenate([self._count, np.bincount(np.concatenate([a_word, b_word]), minlength=len(words))])
+
+    def align(self, texts: pa.Array) -> pa.ListArray:
+        """The aligned tokens of each text; none if a tokenizer doesn't spell the text exactly."""
+        words, first = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string()).to_pylist()
+        if len(self._rows) > TABLE_WORDS or self._bytes > TABLE_BYTES:
+            self._clear()
         if new := [w for w in distinct if w not in self._rows]:
             self._add(new)
-        return np.fromiter(map(self._rows.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-
-    def counted_links(self) -> pa.RecordBatch:
-        """How often each pair of ids was linked by the words met."""
-        pairs, place = np.unique(self.links, return_inverse=True)
-        count = np.zeros(len(pairs), np.int64)
-        np.add.at(count, place, self.met[self.link_word])
-        some = count > 0
-        return pa.RecordBatch.from_pydict({"pair": pairs[some], "n": count[some]})
-
-
-def _ends(ids: list[int], pieces: list[bytes]) -> list[int]:
-    return np.cumsum([len(pieces[i]) for i in ids]).tolist()
+        row = np.fromiter(map(self._rows.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        # A text that was empty is a single space now.
+        exact = (np.diff(_starts(~self._exact[row])[first]) == 0) & (texts.cast(pa.binary()) != b" ")
+        count = np.where(np.repeat(exact, np.diff(first)), self._count[row], 0)
+        # The tokens of all words side by side: each word's own range of the table, by position.
+        begin = _starts(count)
+        at = np.arange(begin[-1]) + np.repeat(_starts(self._count)[row] - begin[:-1], count)
+        return pa.ListArray.from_arrays(pa.array(begin[first], pa.int32()), pa.array(self._tokens[at]))
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -204,39 +204,44 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
-def _looked_up(texts: pa.Array, table: AlignedWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's row, where each text's words begin, and which texts both tokenizers spell exactly."""
-    words, first = split_words(texts)
-    row = table.look_up(words)
-    wrong = np.concatenate([[0], np.cumsum(~table.spelled[row])])
-    # A text of one space was empty before the space was added.
-    lengths = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1])
-    return row, first, (np.diff(wrong[first]) == 0) & (lengths > 1)
+def aligned_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, key: str, text: str) -> DataFrame:
+    """Each document's ``key`` and ``tokens``: group after group, the ids of the first and then of the second
+    tokenizer, each times 4 plus ``IS_SECOND`` and plus ``IS_LAST`` on a group's last token of its side."""
+
+    @F.arrow_udf("array<int>")
+    def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = AlignedWords(tokenizer_json, piece_model)
+        for batch in batches:
+            if not len(batch):
+                yield pa.array([], pa.list_(pa.int32()))
+            for texts in _slices(batch):
+                yield table.align(texts)
+
+    small_batches(docs.sparkSession)
+    # The second tokenizer adds the space itself.
+    whole = F.concat(F.lit(" "), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
+    return docs.select(F.col(f"`{key}`").alias("key"), tokens_of(whole).alias("tokens"))
 
 
-def _with_space(text: str):
-    return F.concat(F.lit(" "), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
+def _links(tokens: np.ndarray) -> np.ndarray:
+    """The two ids that end each group, as one number."""
+    marks = tokens & 3
+    return (tokens[marks == IS_LAST].astype(np.int64) >> 2 << 32) | (tokens[marks == IS_SECOND + IS_LAST] >> 2)
 
 
-def linked_pairs(docs: DataFrame, tokenizer_json: str, piece_model: bytes, text: str = "text") -> DataFrame:
-    """How often each pair of ids ends together in ``docs``: ``a``, ``b``, ``n``, and whether ``n`` is the highest of ``b``."""
+def linked_pairs(aligned: DataFrame) -> DataFrame:
+    """How often each pair of ids ends together in ``aligned``: ``pair``, ``n``, and whether ``n`` is the highest of
+    the second id. A pair is the first id times 2**32 plus the second."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = AlignedWords(Vocabularies(tokenizer_json, piece_model))
         for batch in batches:
-            for texts in _slices(batch.column(0)):
-                row, first, exact = _looked_up(texts, table)
-                table.met += np.bincount(row[np.repeat(exact, np.diff(first))], minlength=len(table.met))
-                if table.full():
-                    yield table.counted_links()
-                    table.clear()
-        yield table.counted_links()
+            pairs, n = np.unique(_links(batch.column(0).flatten().to_numpy()), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
 
-    small_batches(docs.sparkSession)
-    pairs = docs.select(_with_space(text).alias("text")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = pairs.select(F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n")
-    highest = pairs.groupBy(F.col("b").alias("_b")).agg(F.max("n").alias("_n"))
-    return pairs.join(highest, F.col("b") == F.col("_b")).select("a", "b", "n", (F.col("n") == F.col("_n")).alias("is_best"))
+    pairs = aligned.select("tokens").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    second = F.col("pair").bitwiseAND(0xFFFFFFFF)
+    highest = pairs.groupBy(second.alias("second")).agg(F.max("n").alias("most"))
+    return pairs.join(highest, second == F.col("second")).select("pair", "n", (F.col("n") == F.col("most")).alias("is_best"))
 
 
 def align(docs: DataFrame, tokenizer_json: str, piece_model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,42 +252,42 @@ def align(docs: DataFrame, tokenizer_json: str, piece_model: bytes, key: str = "
     second tokenizer for each group); the numbers of tokens ``n_a`` and ``n_b``, ``n_groups`` and ``n_links``;
     ``n_best``, the links whose count is the highest of their second id; and ``count_sum``, the sum of all counts.
     """
-    spark = docs.sparkSession
+    aligned = WorkTable(aligned_tokens(docs, tokenizer_json, piece_model, key, text), "aligned-tokens").df
     # Bounded by the vocabularies, see above: some hundred thousand rows at most.
-    counted = linked_pairs(docs, tokenizer_json, piece_model, text).toArrow().combine_chunks()
-    pair = counted["a"].to_numpy().astype(np.int64) << 32 | counted["b"].to_numpy()
-    order = np.argsort(pair)
-    shared = spark.sparkContext.broadcast(
-        (pair[order], counted["n"].to_numpy()[order], counted["is_best"].to_numpy()[order].astype(np.int64))
-    )
+    counted = linked_pairs(aligned).orderBy("pair").toArrow()
+    columns = [counted[c].to_numpy().astype(np.int64) for c in ("pair", "n", "is_best")]
+    shared = docs.sparkSession.sparkContext.broadcast(columns)
 
     @F.arrow_udf(ALIGNED)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = AlignedWords(Vocabularies(tokenizer_json, piece_model), shared.value)
-        for batch in batches:
-            if not len(batch):
-                yield _described(batch, table)
-            for texts in _slices(batch):
-                yield _described(texts, table)
-                if table.full():
-                    table.clear()
-
-    found = docs.select(F.col(f"`{key}`").alias("key"), described(_with_space(text)).alias("found"))
+        largest = 0
+        written = pa.array([], pa.large_string())
+        for rows in batches:
+            tokens = rows.flatten().to_numpy()
+            if tokens.max(initial=-1) >= 4 * largest:
+                largest = max(2**16, int(tokens.max()) // 4 + 1)
+                written = pa.array([f"{i}{mark}" for i in range(largest) for mark in ",|,;"], pa.large_string())
+            yield _described(rows, tokens, written, *shared.value)
+
+    found = aligned.select("key", described("tokens").alias("found"))
     return found.select(F.col("key").alias(key), "found.groups", *(f"found.{c}" for c in COUNTS))
 
 
-def _described(texts: pa.Array, table: AlignedWords) -> pa.StructArray:
-    names = ["groups", *COUNTS]
-    if not len(texts):
-        return pa.StructArray.from_arrays([pa.array([], pa.string()), *[pa.array([], pa.int64())] * len(COUNTS)], names)
-    row, first, exact = _looked_up(texts, table)
-    sums = np.zeros((len(row) + 1, len(COUNTS)), np.int64)
-    np.cumsum(table.numbers[row], axis=0, out=sums[1:])
-    numbers = np.where(exact[:, None], np.diff(sums[first], axis=0), 0)
-    distinct, place = np.unique(row, return_inverse=True)
-    joined = pa.array([table.groups[i] for i in distinct.tolist()], pa.large_string()).take(pa.array(place))
-    _, offsets, data = joined.buffers()
-    ends = np.frombuffer(offsets, np.int64)[first]
+def _described(rows: pa.ListArray, tokens: np.ndarray, written: pa.Array, pairs, count, is_best) -> pa.StructArray:
+    """``groups`` and ``COUNTS`` of each row; ``written`` holds every marked token as text."""
+    begin = _starts(rows.value_lengths().to_numpy())
+    marks = tokens & 3
+    last = marks == IS_LAST
+    at = np.searchsorted(pairs, _links(tokens))
+    groups = _starts(last)[begin]
+
+    def summed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(_starts(values)[edges]))
+
+    _, offsets, data = written.take(pa.array(tokens)).buffers()
+    ends = np.frombuffer(offsets, np.int64)[begin].tolist() if len(tokens) else [0] * len(begin)
     held = data.to_pybytes() if data else b""
-    groups = [held[a : b - 1].decode() if ok else "" for a, b, ok in zip(ends.tolist(), ends[1:].tolist(), exact.tolist())]
-    return pa.StructArray.from_arrays([pa.array(groups, pa.string()), *map(pa.array, numbers.T.copy())], names)
+    texts = [held[a : max(a, b - 1)].decode() for a, b in zip(ends, ends[1:])]
+    links = pa.array(np.diff(groups))
+    numbers = [summed(marks < IS_SECOND, begin), summed(marks >= IS_SECOND, begin), links, links, summed(is_best[at], groups), summed(count[at], groups)]
+    return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *numbers], ["groups", *COUNTS])

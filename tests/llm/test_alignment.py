@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -24,9 +25,10 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("a, b", [([3], [3]), ([1, 2, 3], [3]), ([1, 4, 6, 9, 12], [2, 4, 9, 10, 12])])
+@pytest.mark.parametrize("a, b", [([3], [3]), ([1, 2, 3], [3]), ([1, 4, 6, 9, 12], [2, 4, 9, 10, 12]), ([*range(0, 99, 2)], [*range(0, 99, 7)]), ([], [])])
 def test_shared_cuts(a, b):
-    assert alignment.shared_cuts(a, b) == [(a.index(x), b.index(x)) for x in sorted(set(a) & set(b))]
+    i, j = alignment.shared_cuts(np.array(a), np.array(b))
+    assert [a[k] for k in i] == [b[k] for k in j] == sorted(set(a) & set(b))
 
 
 def brute(rows):
