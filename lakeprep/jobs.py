@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from lakeprep.functions.numeric import round_half_up
 from lakeprep.functions import text
 from lakeprep.operators import aggregates, columns, joins, profile, rows
-from lakeprep.plans import audits, facts, identity, latest, model, reports
+from lakeprep.plans import audits, facts, history, identity, latest, model, reports
 from lakeprep.plans.shop import (
     ARTICLES,
     CAMPAIGNS,
     CART_DROP,
+    CART_EVENTS,
     CART_LINES,
     CARTS,
     CUSTOMER_DROP,
@@ -33,7 +34,7 @@ from lakeprep.plans.shop import (
     WIDE_JOINS,
 )
 from lakeprep.plans.wide import ShopLake, published_wide_table, remember_published
-from lakeprep.session import files_state, new_work_dir
+from lakeprep.session import WorkTable, files_state, new_work_dir
 from lakeprep.sources.csv import read_csv, write_csv
 from lakeprep.sources.layout import Layout
 from lakeprep.sources.parquet import read_parquet, write_parquet
@@ -471,6 +472,20 @@ def upsert_carts_latest(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
+def cart_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the carts into the stored history in two batches; each status a cart has had, with its period."""
+    table = latest.LatestTable(new_work_dir(spark, "cart-versions"), history.STATUS_VERSION)
+    for batch in latest.split_batches(_table(spark, folder, CARTS), 2):
+        history.merge_versions(table, batch)
+    return history.status_history(table.read(spark))
+
+
+def events_with_cart_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cart event with the status that the shop's records held for the cart at that time."""
+    periods = WorkTable(cart_status_history(spark, folder), "status-history").df
+    return history.events_with_status(_table(spark, folder, CART_EVENTS), periods)
+
+
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.customer_identity_clusters(_table(spark, folder, CUSTOMERS), _table(spark, folder, CARTS))
 

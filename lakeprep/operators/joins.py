@@ -28,7 +28,7 @@ def size_bound_bytes(df: DataFrame, cap: int | None = None) -> int:
     """An upper bound of the in-memory size of ``df``, measured with one aggregate.
 
     Every field is charged 8 bytes plus, for strings and binaries, its length rounded up to a
-    word, the way Spark lays out rows. Bound the source table instead of a cleaned one (cleaning
+    word, the way Spark lays out rows; arrays are charged for their elements. Bound the source table instead of a cleaned one (cleaning
     only removes rows and columns) to avoid running the cleaning plan twice.
 
     With a ``cap``, a table that has more rows than could ever fit under it is recognised from a
@@ -44,6 +44,10 @@ def size_bound_bytes(df: DataFrame, cap: int | None = None) -> int:
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.ceil(F.octet_length(qcol(f.name)) / 8) * 8, F.lit(0)))
+        elif isinstance(f.dataType, T.ArrayType):
+            # Elements of fixed size: numbers, or structs of numbers.
+            fields = len(f.dataType.elementType.fields) if isinstance(f.dataType.elementType, T.StructType) else 0
+            parts.append(_ROW_OVERHEAD + F.coalesce(F.size(qcol(f.name)), F.lit(0)) * (_ROW_OVERHEAD + _FIELD_BYTES * (fields + 1)))
     row_bytes = parts[0]
     for p in parts[1:]:
         row_bytes = row_bytes + p

@@ -23,7 +23,7 @@ _TIES = (
     "id_cliente", "id_articulo_ppal", "id_campania", "id_fpago", "monto_DLS", "cantidad", "fecha_unix",
     "provincia", "courier",
 )
-CART_ROW = VersionSpec("id", CART_VERSION_SPEC.order + _TIES, ("id", *CART_VERSION_SPEC.order, *_TIES))
+CART_ROW = VersionSpec(("id",), CART_VERSION_SPEC.order + _TIES, ("id", *CART_VERSION_SPEC.order, *_TIES))
 
 GUEST = 1
 SCORES = 5

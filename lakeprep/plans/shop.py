@@ -17,6 +17,7 @@ from lakeprep.plans.recipes import (
 
 CARTS = "shop_carrito"
 CART_LINES = "shop_carrito_items"
+CART_EVENTS = "shop_carrito_eventos"
 CUSTOMERS = "shop_clientes"
 ARTICLES = "articulos"
 CAMPAIGNS = "campanias_gp"

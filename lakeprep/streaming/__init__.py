@@ -6,13 +6,25 @@ be scheduled like a batch job and resumes where it stopped; pass ``trigger`` to
 """
 
 from lakeprep.streaming.carts import dedupe_rows, stream_carts_to_wide, stream_payment_status_counts
+from lakeprep.streaming.events import (
+    abandoned_carts,
+    hourly_activity,
+    stream_abandoned_carts,
+    stream_hourly_activity,
+    stream_late_events,
+)
 from lakeprep.streaming.land import land_stream
 from lakeprep.streaming.upsert import stream_latest_versions
 
 __all__ = [
+    "abandoned_carts",
     "dedupe_rows",
+    "hourly_activity",
     "land_stream",
+    "stream_abandoned_carts",
     "stream_carts_to_wide",
+    "stream_hourly_activity",
+    "stream_late_events",
     "stream_latest_versions",
     "stream_payment_status_counts",
 ]

@@ -9,13 +9,13 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-from lakeprep.plans.shop import CART_LINES, TABLES
+from lakeprep.plans.shop import CART_EVENTS, CART_LINES, TABLES
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in (*TABLES, CART_LINES):
+    for t in (*TABLES, CART_LINES, CART_EVENTS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]

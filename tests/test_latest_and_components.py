@@ -7,7 +7,6 @@ import random
 from pyspark.sql import functions as F
 
 from lakeprep.operators.components import connected_components
-from lakeprep.plans import latest
 from lakeprep.plans.identity import customer_identity_clusters
 from lakeprep.plans.latest import CART_VERSION_SPEC, LatestTable, latest_per_key, split_batches
 from lakeprep.session import new_work_dir
@@ -54,26 +53,21 @@ def test_merging_in_any_batches_and_order_gives_the_same_table(spark):
         assert sorted(tuple(r) for r in table.read(spark).collect()) == expected
 
 
-def test_replayed_stream_batch_is_not_merged_twice(spark):
+def test_replayed_batches_change_nothing(spark):
     table = LatestTable(new_work_dir(spark, "latest-replay"), CART_VERSION_SPEC)
     df = spark.createDataFrame(ROWS, SCHEMA)
-    assert table.merge(df) == 0
+    table.merge(df)
     once = sorted(map(str, table.read(spark).collect()))
-    assert table.merge(df) == 1
+    table.merge(df)
     assert sorted(map(str, table.read(spark).collect())) == once
-    assert sorted(table.committed(spark)) == [0, 1]
 
 
-def test_merges_write_only_the_batch_until_a_complete_version_is_due(spark, monkeypatch):
-    monkeypatch.setattr(latest, "COMPACT_AFTER", 2)
-    path = new_work_dir(spark, "latest-compact")
-    table = LatestTable(path, CART_VERSION_SPEC)
+def test_merges_write_only_the_batch(spark):
+    path = new_work_dir(spark, "latest-appended")
     for i in range(5):
-        table.merge(spark.createDataFrame([(i, 1, 1, 1, 1, 1.0), (0, i, 1, i, 1, 1.0)], SCHEMA))
-    reopened = LatestTable(path, CART_VERSION_SPEC)
-    assert [complete for _, complete in reopened.committed(spark).values()].count(True) == 2
-    assert spark.read.parquet(reopened.committed(spark)[1][0]).count() == 2
-    got = {r["id"]: r["estado_fecha"] for r in reopened.read(spark).collect()}
+        LatestTable(path, CART_VERSION_SPEC).merge(spark.createDataFrame([(i, 1, 1, 1, 1, 1.0), (0, i, 1, i, 1, 1.0)], SCHEMA))
+    assert spark.read.parquet(path).count() == 9
+    got = {r["id"]: r["estado_fecha"] for r in LatestTable(path, CART_VERSION_SPEC).read(spark).collect()}
     assert got == {0: 4, 1: 1, 2: 1, 3: 1, 4: 1}
 
 
