@@ -54,6 +54,18 @@ def files_state(spark: SparkSession, folder: str) -> int:
     return hash(tuple(sorted(found)))
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has written ``folder`` to the end."""
+    fs, target = _file_system(spark, f"{folder}/_SUCCESS")
+    return fs.exists(target)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    fs, target = _file_system(spark, folder)
+    fs.delete(target, True)
+
+
 class WorkTable:
     """A DataFrame written as Parquet under the shared folder and read back.
 
@@ -69,8 +81,7 @@ class WorkTable:
         self.df = self._spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
-        fs, target = _file_system(self._spark, self._path)
-        fs.delete(target, True)
+        remove_folder(self._spark, self._path)
 
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
