@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,23 +81,21 @@ def sainte_lague(seats: int, weights: Sequence[float], limits: Sequence[int]) ->
     return out
 
 
-def mix(
-    docs: DataFrame,
-    cycle: Sequence[float] = (5, 2, 1),
-    share: float = 1.5,
-    most: int = 2,
-    seed: int = 17,
-    key: str = "doc_id",
-    source: str = "source",
-    size: str = "size",
-) -> DataFrame:
-    """How much of each document the mix takes: ``key``, ``source``, ``size``, ``source_size``,
-    ``target``, ``taken`` and ``copies``, one row per row of ``docs``.
+@dataclass(frozen=True)
+class _Placed:
+    """Documents in the seeded order of their shards, and where the shards' chosen runs begin and end."""
 
-    ``docs`` has a token count in ``size``. Sources, ordered by name, get the weights of ``cycle`` in
-    turn. ``taken`` counts tokens with repeats; ``copies`` is the same decision for whole documents:
-    how many chosen blocks hold the document's first token.
-    """
+    rows: DataFrame  # key, source, shard, order, size, begin, end, rounds and the shard's plan
+    runs: list[tuple[Column, Column]]
+
+
+def _seeded(seed: int, key: Column, size: Column) -> Column:
+    return F.xxhash64(F.lit(seed), key, size)
+
+
+def _place(
+    docs: DataFrame, cycle: Sequence[float], share: float, most: int, seed: int, key: str, source: str, size: str
+) -> _Placed:
     tokens = docs.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), F.col(f"`{size}`").cast("long").alias("size")
     )
@@ -113,9 +112,8 @@ def mix(
         [(s, n, float(t), k) for s, n, t, k in zip(names, sizes, due, shards)],
         "name string, source_size long, target double, shards long",
     )
-    order = F.xxhash64(F.lit(seed), "key", "size")
     dealt = (
-        tokens.withColumn("order", order)
+        tokens.withColumn("order", _seeded(seed, F.col("key"), F.col("size")))
         .join(F.broadcast(source_plan), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("shard", F.pmod(F.xxhash64("order"), "shards"))
     )
@@ -146,16 +144,37 @@ def mix(
     def edge(number: Column) -> Column:
         return F.floor(number.cast("decimal(20,0)") * F.col("shard_size") / F.col("blocks")).cast("long")
 
-    begin, end = F.col("end") - F.col("size"), F.col("end")
     runs = [
         (edge(first), edge(F.least(last, F.col("blocks")))),
         (F.lit(0).cast("long"), edge(F.greatest(last - F.col("blocks"), F.lit(0)))),
     ]
-    rounds = F.floor(F.col("quota") / F.col("blocks"))
-    part = sum((F.greatest(F.least(end, b) - F.greatest(begin, a), F.lit(0)) for a, b in runs), F.lit(0))
-    head = sum(((begin >= a) & (begin < b)).cast("long") for a, b in runs)
+    placed = placed.withColumn("begin", F.col("end") - F.col("size"))
+    return _Placed(placed.withColumn("rounds", F.floor(F.col("quota") / F.col("blocks"))), runs)
+
+
+def mix(
+    docs: DataFrame,
+    cycle: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    most: int = 2,
+    seed: int = 17,
+    key: str = "doc_id",
+    source: str = "source",
+    size: str = "size",
+) -> DataFrame:
+    """How much of each document the mix takes: ``key``, ``source``, ``size``, ``source_size``,
+    ``target``, ``taken`` and ``copies``, one row per row of ``docs``.
+
+    ``docs`` has a token count in ``size``. Sources, ordered by name, get the weights of ``cycle`` in
+    turn. ``taken`` counts tokens with repeats; ``copies`` is the same decision for whole documents:
+    how many chosen blocks hold the document's first token.
+    """
+    placed = _place(docs, cycle, share, most, seed, key, source, size)
+    begin, end, rounds = F.col("begin"), F.col("end"), F.col("rounds")
+    part = sum((F.greatest(F.least(end, b) - F.greatest(begin, a), F.lit(0)) for a, b in placed.runs), F.lit(0))
+    head = sum(((begin >= a) & (begin < b)).cast("long") for a, b in placed.runs)
     taken = F.when(F.col("size") > 0, rounds * F.col("size") + part).otherwise(0)
-    return placed.select(
+    return placed.rows.select(
         F.col("key").alias(key),
         F.col("source").alias(source),
         "size",
@@ -166,6 +185,54 @@ def mix(
     )
 
 
+def repeat(
+    docs: DataFrame,
+    cycle: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    most: int = 2,
+    seed: int = 17,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it (``copies`` of :func:`mix`), or left out.
+
+    No text moves. A shard's chosen runs begin and end at a few places of its seeded order, so each task gets
+    those places, one row per shard, and finds out by itself where its rows lie. Rows with equal id and
+    size have the same place and are taken equally often.
+    """
+    sizes = sized(docs, key, source, text=text)
+    placed = _place(sizes, cycle, share, most, seed, key, source, "size")
+    place = F.struct("order", "key")
+    edges = [edge for run in placed.runs for edge in run]
+    # The first document at or after each edge; NULL if there is none.
+    cuts = placed.rows.where("size > 0").groupBy("source", "shard", "shards", "rounds").agg(
+        *[F.min(F.when(F.col("begin") >= edge, place)).alias(f"cut{i}") for i, edge in enumerate(edges)]
+    )
+    cuts = WorkTable(cuts.select(*[F.col(c).alias(f"_{c}") for c in cuts.columns]), "mix-cuts").df
+    sources = cuts.select(F.col("_source").alias("_name"), F.col("_shards").alias("_of")).distinct()
+
+    size = word_count(F.col(f"`{text}`"))
+    here = F.struct(F.col("_order").alias("order"), F.col(f"`{key}`").alias("key"))
+
+    def within(start: str, stop: str) -> Column:
+        return F.coalesce(here >= F.col(start), F.lit(False)) & F.coalesce(here < F.col(stop), F.lit(True))
+
+    copies = F.col("_rounds") + sum(within(f"_cut{i}", f"_cut{i + 1}").cast("long") for i in (0, 2))
+    name = F.col(f"`{source}`")
+    found = (
+        docs.withColumn("_size", size)
+        .where("_size > 0")
+        .withColumn("_order", _seeded(seed, F.col(f"`{key}`"), F.col("_size")))
+        .join(F.broadcast(sources), name.eqNullSafe(F.col("_name")))
+        .withColumn("_place", F.pmod(F.xxhash64("_order"), "_of"))
+        .join(F.broadcast(cuts), name.eqNullSafe(F.col("_source")) & (F.col("_place") == F.col("_shard")))
+        .withColumn("_copies", copies.cast("int"))
+        .where("_copies > 0")
+    )
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select([F.col(f"`{c}`") for c in docs.columns])
+
+
 def sized(docs: DataFrame, *columns: str, text: str = "text") -> DataFrame:
     """``columns`` of ``docs`` with each text's word count as ``size``, written so that texts are read once."""
     return WorkTable(docs.select(*columns, word_count(F.col(f"`{text}`")).alias("size")), "mix-sizes").df

@@ -58,3 +58,29 @@ def test_every_source_comes_near_its_target(spark):
         assert abs(copied - target) <= max(20_000, 0.1 * target), source
     assert sorted(map(str, got.repartition(7).collect())) == sorted(map(str, mixing.mix(docs.repartition(5)).collect()))
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_those_that_the_mix_takes(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_TOKENS", 300)
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["hot"] * 5 + ["b", None]), "w " * rng.choice([0, 1, 3, 20]), "x") for i in range(1500)]
+    rows += [(None, "b", "two words", "x"), (7000, "nothing", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copies string")
+    sizes = mixing.sized(docs, "doc_id", "source")
+    want = {r.doc_id: r.copies for r in mixing.mix(sizes).collect() if r.copies}
+    repeated = mixing.repeat(docs)
+    assert repeated.columns == docs.columns
+    assert {r.doc_id: r["count"] for r in repeated.groupBy("doc_id").count().collect()} == want
+    assert len(set(want.values())) > 1 and mixing.repeat(docs.limit(0)).count() == 0
+
+
+def test_texts_are_never_sorted_and_merged(spark, small_folder):
+    docs = spark.read.parquet(f"{small_folder}/documents.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mixing.repeat(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
