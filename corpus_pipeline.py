@@ -15,27 +15,46 @@ source, n_chars).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm import bpe, language, mixing, near_duplicates, secrets
 from lakeprep.llm.jobs import tokenizer_json
-from lakeprep.operators.joins import balanced_lookup
 from lakeprep.session import WorkTable
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def own_columns(stage: Callable) -> Callable:
+    """``stage``, but whatever other columns ``docs`` has pass through it under names that clash with nothing."""
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        aside = {c: c if c in COLUMNS else f"_other{i}" for i, c in enumerate(docs.columns)}
+        return stage(spark, docs.toDF(*aside.values()), folder).toDF(*aside)
+
+    return apart
+
+
+@own_columns
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a language; ``lang`` is filled with it where it was NULL."""
     found = language.identify(docs, declared="lang", host=F.col("source")).where("identified")
     return found.withColumn("lang", F.coalesce("lang", "language")).select(docs.columns)
 
 
+@own_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; rows without an id stay."""
     repeated = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(WorkTable(repeated, "pipeline-repeated").df, "doc_id", "left_anti").select(docs.columns)
 
 
+@own_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced; ``n_chars`` follows the text."""
     clean = secrets.redact(secrets.find_secrets(docs))
@@ -43,17 +62,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return clean.withColumn("n_chars", n_chars).select(docs.columns)
 
 
+@own_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it; a repeated document is a repeated row.
-
-    Rows without an id cannot be told apart and are left out; of rows with equal ids each is taken as
-    often as the one taken most.
-    """
-    copies = mixing.mix(mixing.sized(docs, "doc_id", "source")).where("copies > 0")
-    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
-    copies = WorkTable(copies, "pipeline-copies").df
-    taken = balanced_lookup(docs, copies, "doc_id", "_id").where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """Each document as often as the mix takes it; a repeated document is a repeated row."""
+    return mixing.repeat(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
