@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.numeric import round_half_up
 from lakeprep.functions import text
 from lakeprep.operators import aggregates, columns, joins, profile, rows
-from lakeprep.plans import audits, facts, history, identity, latest, model, reports
+from lakeprep.plans import audits, exchange, facts, forecast, history, identity, latest, model, recommend, reports
 from lakeprep.plans.shop import (
     ARTICLES,
     CAMPAIGNS,
@@ -429,6 +429,28 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return facts.customer_segments(_facts(spark, folder))
 
 
+def complete_usd_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.complete_usd_amounts(_table(spark, folder, CARTS))
+
+
+def weekly_cart_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected paid carts per province and week; the error on the last weeks goes to the log."""
+    found = forecast.weekly_cart_forecast(_facts(spark, folder))
+    logging.getLogger(__name__).warning(
+        "held-out error %.4f carts, repeating the last known week %.4f", found.error, found.repeating_error
+    )
+    return found.carts
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for every customer; the share of held-out purchases found goes to the log."""
+    found = recommend.recommend_products(recommend.purchases(_table(spark, folder, CART_LINES), _facts(spark, folder)))
+    logging.getLogger(__name__).warning(
+        "held-out hit rate %.4f, by the most bought products %.4f", found.hit_rate, found.popular_hit_rate
+    )
+    return found.offers
+
+
 # --- audits ----------------------------------------------------------------------------------
 
 
