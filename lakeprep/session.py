@@ -54,10 +54,14 @@ def files_state(spark: SparkSession, folder: str) -> int:
     return hash(tuple(sorted(found)))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has written ``folder`` to the end."""
-    fs, target = _file_system(spark, f"{folder}/_SUCCESS")
-    return fs.exists(target)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
