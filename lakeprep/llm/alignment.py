@@ -27,6 +27,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,9 @@ JOINED_WORDS = 1000
 # Bytes of text that pass through one step of a task at a time.
 SLICE_BYTES = 1_000_000
 
+# Aligned tokens that are written as text at a time.
+SLICE_TOKENS = 250_000
+
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 ALIGNED = "struct<groups:string," + ",".join(f"{c}:long" for c in COUNTS) + ">"
 
@@ -194,13 +198,16 @@ class AlignedWords:
         return pa.ListArray.from_arrays(pa.array(begin[first], pa.int32()), pa.array(self._tokens[at]))
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in runs of about ``SLICE_BYTES`` bytes together."""
+def _slices(rows: pa.Array, most: int) -> Iterator[pa.Array]:
+    """``rows``, texts or lists, in runs of about ``most`` bytes or items together."""
+    if not len(rows):
+        yield rows
+        return
     start = 0
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    while start < len(texts):
-        stop = min(len(texts), max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES))))
-        yield texts.slice(start, stop - start)
+    offsets = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1].astype(np.int64)
+    while start < len(rows):
+        stop = min(len(rows), max(start + 1, int(np.searchsorted(offsets, offsets[start] + most))))
+        yield rows.slice(start, stop - start)
         start = stop
 
 
@@ -212,10 +219,8 @@ def aligned_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, key
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = AlignedWords(tokenizer_json, piece_model)
         for batch in batches:
-            if not len(batch):
-                yield pa.array([], pa.list_(pa.int32()))
-            for texts in _slices(batch):
-                yield table.align(texts)
+            for texts in _slices(batch, SLICE_BYTES):
+                yield table.align(texts) if len(texts) else pa.array([], pa.list_(pa.int32()))
 
     small_batches(docs.sparkSession)
     # The second tokenizer adds the space itself.
@@ -260,19 +265,25 @@ def align(docs: DataFrame, tokenizer_json: str, piece_model: bytes, key: str = "
 
     @F.arrow_udf(ALIGNED)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        largest = 0
-        written = pa.array([], pa.large_string())
-        for rows in batches:
-            tokens = rows.flatten().to_numpy()
-            if tokens.max(initial=-1) >= 4 * largest:
-                largest = max(2**16, int(tokens.max()) // 4 + 1)
-                written = pa.array([f"{i}{mark}" for i in range(largest) for mark in ",|,;"], pa.large_string())
-            yield _described(rows, tokens, written, *shared.value)
+        written = written_tokens(2**16)
+        for batch in batches:
+            for rows in _slices(batch, SLICE_TOKENS):
+                tokens = rows.flatten().to_numpy()
+                if tokens.max(initial=-1) >= len(written):
+                    written = written_tokens(int(tokens.max()) // 4 + 1)
+                yield _described(rows, tokens, written, *shared.value)
 
     found = aligned.select("key", described("tokens").alias("found"))
     return found.select(F.col("key").alias(key), "found.groups", *(f"found.{c}" for c in COUNTS))
 
 
+def written_tokens(ids: int) -> pa.Array:
+    """Every aligned token of the first ``ids`` ids as text: its id and what follows it in ``groups``."""
+    marks = pa.array([",", "|", ",", ";"] * ids, pa.large_string())
+    nothing = pa.scalar("", pa.large_string())
+    return pc.binary_join_element_wise(pa.array(np.repeat(np.arange(ids), 4)).cast(pa.large_string()), marks, nothing)
+
+
 def _described(rows: pa.ListArray, tokens: np.ndarray, written: pa.Array, pairs, count, is_best) -> pa.StructArray:
     """``groups`` and ``COUNTS`` of each row; ``written`` holds every marked token as text."""
     begin = _starts(rows.value_lengths().to_numpy())
