@@ -6,8 +6,8 @@ by divide and conquer: locate one near the middle of an interval by bisection, t
 same way; an interval without a shared cut is a group.
 
 Neither tokenizer joins a word's end with the space after it. So texts are cut there, and each distinct
-word is encoded and aligned once per task. The aligned tokens are written as a table, which costs about as
-much disk as the texts.
+word is encoded and aligned once per task. The aligned tokens are written as a table, which costs about twice
+as much disk as the stored texts.
 
 Two tokens that end together are linked. How often each pair of ids is linked in the whole corpus tells
 which token of one vocabulary stands for which of the other. Of two tokens that end together one is the
