@@ -2,11 +2,11 @@
 
 Vectors of length 1 lie on a sphere, where a cosine of 0.9 is a distance of sqrt(0.2). They are dealt
 into cells around pivots and each cell into tiles of bounded size, so a hot region spreads over many
-tiles. Each tile grows a cover tree: levels of centres with halving radii, where the centres of a
-level stay centres below it. Two tiles are compared by walking both trees together. A pair of nodes is
-dropped, with all that hangs below, when their centres are further apart than both covering radii
-and the link distance; what reaches the bottom is compared in double precision. Pairs of cells whose
-radii rule out a link are never sent to a task.
+tiles. Each tile grows one cover tree, which is stored with its vectors: levels of centres with halving
+radii, where the centres of a level stay centres below it. A task compares two blocks of a few tiles,
+by walking the trees of two tiles together. A pair of nodes is dropped, with all that hangs below, when
+their centres are further apart than both covering radii and the link distance; what reaches the bottom
+is compared in double precision. Pairs of cells whose radii rule out a link are never sent to a task.
 
 A task returns each vector's number of links and one edge per linked vector, not the pairs, so a
 group of thousands of equal vectors costs a row per vector and tile.
@@ -26,17 +26,23 @@ from pyspark.sql import functions as F
 from lakeprep.operators.components import connected_components
 from lakeprep.session import WorkTable
 
-# Vectors per tile: bounds the memory of a task that compares two tiles.
+# Vectors per tile: bounds the memory that comparing two tiles takes.
 TILE = 2048
 
+# Tiles per block. A vector is sent once for each block that it is compared with.
+BLOCK_TILES = 4
+
 # Pivots are drawn from the vectors with the smallest hashes of their id; they only group vectors.
 MOST_PIVOTS = 64
 
 RADII = (1.0, 0.5, 0.25)
 
-# Node pairs whose distances are computed at a time.
+# Pairs whose distances are computed one by one at a time.
 STEP = 200_000
 
+# One by one, a pair takes about as long as this many pairs of a matrix product.
+PRODUCT_GAIN = 30
+
 
 def unit_rows(lists: pa.Array) -> np.ndarray:
     """The vectors of a list array as rows of length 1, in double precision."""
@@ -80,34 +86,52 @@ def _nodes(points: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return centres, radii, node
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, tree_a: list[np.ndarray], tree_b: list[np.ndarray], least: float):
+def tree_levels(points: np.ndarray, path: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The nodes of each level of a tree, as in :func:`_nodes`, and the points themselves as the last one."""
+    every = np.arange(len(points))
+    return [_nodes(points, centre) for centre in path] + [(every, np.zeros(len(points)), every)]
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, levels_a: list, levels_b: list, least: float):
     """Yields index arrays of the pairs of rows of ``a`` and ``b`` with a cosine of ``least`` or more."""
     reach = np.sqrt(2 - 2 * least) + 1e-9
     left, right = np.zeros(1, np.int64), np.zeros(1, np.int64)
     up_a, up_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-    for level_a, level_b in zip(tree_a, tree_b):
-        (ca, ra, na), (cb, rb, nb) = _nodes(a, level_a), _nodes(b, level_b)
-        kept = []
-        for x, y in _children(left, right, up_a[ca], up_b[cb]):
-            cosine = np.einsum("ij,ij->i", a[ca[x]], b[cb[y]]) if len(x) < STEP else _dense(a[ca], b[cb], x, y)
-            close = np.sqrt(np.maximum(0, 2 - 2 * cosine)) <= ra[x] + rb[y] + reach
-            kept.append((x[close], y[close]))
-        left, right = (np.concatenate(k) if k else np.empty(0, np.int64) for k in zip(*kept)) if kept else (left[:0], right[:0])
+    for (ca, ra, na), (cb, rb, nb) in zip(levels_a[:-1], levels_b[:-1]):
+        # Nodes stay if 2 - 2 cos <= (r + q)^2, that is cos + rq + r^2 / 2 + q^2 / 2 >= 1, with q = rb + reach.
+        q = rb + reach
+        wide_a = np.column_stack([a[ca], ra, ra * ra / 2, np.ones(len(ra))])
+        wide_b = np.column_stack([b[cb], q, np.ones(len(q)), q * q / 2])
+        kept = list(_close(wide_a, wide_b, up_a[ca], up_b[cb], left, right, 1 - 1e-9))
+        if not kept:
+            return
+        left, right = (np.concatenate(k) for k in zip(*kept))
         up_a, up_b = na, nb
-    for x, y in _children(left, right, up_a, up_b):
-        close = np.einsum("ij,ij->i", a[x], b[y]) >= least
-        if close.any():
-            yield x[close], y[close]
-
-
-def _dense(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Cosines of the pairs (x, y), by one matrix product for each run of rows."""
-    out = np.empty(len(x))
-    bounds = np.searchsorted(x, np.arange(0, len(a) + 512, 512))
-    for i, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-        if stop > start:
-            out[start:stop] = (a[i * 512 : i * 512 + 512] @ b.T)[x[start:stop] - i * 512, y[start:stop]]
-    return out
+    yield from _close(a, b, up_a, up_b, left, right, least)
+
+
+def _close(a, b, up_a, up_b, left, right, least):
+    """The pairs of rows below the node pairs (left, right) whose inner product is ``least`` or more.
+
+    If many pairs are left, all products come from a matrix product; else each pair's is computed alone.
+    """
+    pairs = np.bincount(up_a)[left] @ np.bincount(up_b)[right]
+    if pairs * PRODUCT_GAIN < len(a) * len(b):
+        for x, y in _children(left, right, up_a, up_b):
+            close = np.einsum("ij,ij->i", a[x], b[y]) >= least
+            if close.any():
+                yield x[close], y[close]
+        return
+    open_pairs = np.zeros((up_a.max() + 1, up_b.max() + 1), bool)
+    open_pairs[left, right] = True
+    for start in range(0, len(a), 256):
+        rows = np.arange(start, min(start + 256, len(a)))
+        close = a[rows] @ b.T >= least
+        if not open_pairs.all():
+            close &= open_pairs[up_a[rows]][:, up_b]
+        x, y = np.divmod(np.flatnonzero(close), len(b))
+        if len(x):
+            yield x + start, y
 
 
 def _children(left: np.ndarray, right: np.ndarray, up_a: np.ndarray, up_b: np.ndarray):
@@ -120,14 +144,13 @@ def _children(left: np.ndarray, right: np.ndarray, up_a: np.ndarray, up_b: np.nd
     start = 0
     while start < len(left):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + 8 * STEP)))
+        stop = max(start + 1, int(np.searchsorted(ends, done + STEP)))
         size = (many_a * many_b)[start:stop]
         pair = np.repeat(np.arange(start, stop), size)
         at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         x = order_a[edge_a[left[pair]] + at // many_b[pair]]
         y = order_b[edge_b[right[pair]] + at % many_b[pair]]
-        order = np.argsort(x, kind="stable")
-        yield x[order], y[order]
+        yield x, y
         start = stop
 
 
@@ -167,8 +190,8 @@ def near_embeddings(
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = one.where((F.size("v") > 0) & finite & F.exists("v", lambda x: x != 0))
     held = WorkTable(usable.withColumn("dim", F.size("v")), "vectors").df
-    tiles = max(1, -(-held.count() // TILE))
-    drawn = held.orderBy(F.xxhash64("id"), "id").limit(min(MOST_PIVOTS, tiles)).select("v").collect()
+    blocks = max(1, -(-held.count() // (TILE * BLOCK_TILES)))
+    drawn = held.orderBy(F.xxhash64("id"), "id").limit(min(MOST_PIVOTS, blocks)).select("v").collect()
     pivots = {}
     for r in drawn:
         pivots.setdefault(len(r.v), []).append(r.v)
@@ -185,7 +208,7 @@ def near_embeddings(
             gaps[rows] = np.sqrt(np.maximum(0, 2 - 2 * cosine.max(1)))
         return pa.StructArray.from_arrays([pa.array(cells), pa.array(gaps)], ["cell", "gap"])
 
-    placed = held.withColumn("at", nearest("v")).select("id", "v", "dim", "at.*")
+    placed = WorkTable(held.withColumn("at", nearest("v")).select("id", "v", "dim", "at.*"), "vector-cells").df
     cells = placed.groupBy("dim", "cell").agg(F.count(F.lit(1)).alias("n"), F.max("gap").alias("radius")).collect()
     reach = np.sqrt(2 - 2 * least) + 1e-9
 
@@ -195,38 +218,71 @@ def near_embeddings(
             return True
         return np.linalg.norm(centres[p.cell] - centres[q.cell]) <= p.radius + q.radius + reach
 
-    # At most MOST_PIVOTS cells for each length of vector, so this table is small.
+    # At most MOST_PIVOTS cells for each length of vector, so these tables are small.
+    tiles = {(c.dim, c.cell): -(-c.n // TILE) for c in cells}
+    sizes = spark.createDataFrame([(*c, n) for c, n in tiles.items()], "dim int, cell int, tiles int")
     partners = spark.createDataFrame(
         [
-            (p.dim, p.cell, -(-p.n // TILE), q.cell, -(-q.n // TILE))
+            (p.dim, p.cell, q.cell, -(-tiles[q.dim, q.cell] // BLOCK_TILES))
             for p in cells
             for q in cells
             if p.dim == q.dim and may_link(p, q)
         ],
-        "_dim int, _cell int, tiles int, other int, other_tiles int",
+        "dim int, cell int, other int, other_blocks int",
     )
+
+    def grow(table: pa.Table) -> pa.Table:
+        path = np.stack(cover_tree(unit_rows(table["v"].combine_chunks())), 1)
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(path.astype(np.int32).ravel()), len(RADII))
+        at = pa.array(np.arange(len(path), dtype=np.int32))
+        return table.append_column("at", at).append_column("path", lists.cast(pa.list_(pa.int32())))
+
+    tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
+    trees = WorkTable(
+        placed.join(F.broadcast(sizes), ["dim", "cell"])
+        .select("id", "v", "dim", "cell", tile.alias("tile"))
+        .groupBy("dim", "cell", "tile")
+        .applyInArrow(grow, "id long, v array<double>, dim int, cell int, tile int, at int, path array<int>"),
+        "vector-trees",
+    ).df
     sent = (
-        placed.join(F.broadcast(partners), (F.col("dim") == F.col("_dim")) & (F.col("cell") == F.col("_cell")))
-        .withColumn("mine", F.struct("cell", F.pmod(F.xxhash64("id"), "tiles").cast("int").alias("tile")))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-        .withColumn("theirs", F.struct(F.col("other").alias("cell"), F.col("tile")))
-        .select("id", "v", "dim", F.least("mine", "theirs").alias("low"), F.greatest("mine", "theirs").alias("high"), (F.col("mine") <= F.col("theirs")).alias("is_low"))
+        trees.join(F.broadcast(partners), ["dim", "cell"])
+        .withColumn("mine", F.struct("cell", F.floor(F.col("tile") / BLOCK_TILES).cast("int").alias("block")))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumn("theirs", F.struct(F.col("other").alias("cell"), F.col("block")))
+        .select(
+            *("id", "v", "dim", "tile", "at", "path"),
+            F.least("mine", "theirs").alias("low"),
+            F.greatest("mine", "theirs").alias("high"),
+            (F.col("mine") <= F.col("theirs")).alias("is_low"),
+        )
     )
 
+    def planted(table: pa.Table, is_low: bool) -> list[tuple[np.ndarray, np.ndarray, list]]:
+        """Ids, points and tree levels of each tile of a block."""
+        low, tile, at = (table[c].to_numpy() for c in ("is_low", "tile", "at"))
+        out = []
+        for t in np.unique(tile[low == is_low]):
+            rows = np.flatnonzero((low == is_low) & (tile == t))
+            part = table.take(pa.array(rows[np.argsort(at[rows])]))
+            points = unit_rows(part["v"].combine_chunks())
+            path = part["path"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+            out.append((part["id"].to_numpy(), points, tree_levels(points, list(path.T))))
+        return out
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        low = table["is_low"].to_numpy()
-        same = table["low"][0] == table["high"][0]
-        sides = []
-        for rows in (np.flatnonzero(low), np.flatnonzero(~low)):
-            part = table.take(pa.array(rows))
-            if part.num_rows:
-                points = unit_rows(part["v"].combine_chunks())
-                sides.append((part["id"].to_numpy(), points, cover_tree(points)))
-        if len(sides) < 2 and not same:
-            return _links(np.empty(0, np.int64), np.empty(0, np.int64), [], False)
-        (ids_a, a, tree_a), (ids_b, b, tree_b) = sides[0], sides[-1]
-        return _links(ids_a, ids_b[:0] if same else ids_b, linked_pairs(a, b, tree_a, tree_b, least), same)
+        one_block = table["low"][0] == table["high"][0]
+        lows = planted(table, True)
+        highs = lows if one_block else planted(table, False)
+        found = [_links(np.empty(0, np.int64), np.empty(0, np.int64), [], False)]
+        for i, (ids_a, a, levels_a) in enumerate(lows):
+            for j, (ids_b, b, levels_b) in enumerate(highs):
+                if one_block and j < i:
+                    continue
+                same = one_block and i == j
+                found.append(_links(ids_a, ids_b[:0] if same else ids_b, linked_pairs(a, b, levels_a, levels_b, least), same))
+        return pa.concat_tables(found)
 
     found = WorkTable(
         sent.groupBy("dim", "low", "high").applyInArrow(compare, "id long, links long, root long"), "embedding-links"

@@ -19,7 +19,8 @@ def brute(vectors, least=0.9):
 
 
 def test_links_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "TILE", 60)
+    monkeypatch.setattr(embeddings, "TILE", 30)
+    monkeypatch.setattr(embeddings, "BLOCK_TILES", 3)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 8))
     rows = [centres[i % 12] + rng.normal(size=8) * rng.choice([0.05, 0.3, 0.6]) for i in range(400)]
