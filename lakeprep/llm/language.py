@@ -12,6 +12,10 @@ All counts are grouped aggregations over all documents. Only the trigram model,
 declared languages and those of suffixes are broadcast: their sizes depend on the number of
 languages, not of documents. Host priors are joined, salted where a host is hot.
 
+A further hypothesis is a language that no document declares: each trigram is then as likely as
+``UNKNOWN_LEVEL`` says, between its usual likelihood in declared texts and that of random bytes. So
+random letters and long texts in other languages are not identified. Digits and signs say nothing.
+
 Defined results: missing evidence (a NULL address or declaration) adds nothing. Texts without a
 letter, NULL and empty ones included, have no language. Where no document declares a language there
 is nothing to learn from, and no text has one. Every input row and column stays.
@@ -36,6 +40,11 @@ BUCKETS = 1 << 14
 # Neighbouring trigrams share bytes and say the same thing three times over.
 TEXT_WEIGHT = 1 / 3
 
+# How far the trigrams of an unknown language lie from those of declared texts (0) to random ones (1),
+# and the share of texts expected in such languages.
+UNKNOWN_LEVEL = 1 / 3
+UNKNOWN_SHARE = 0.001
+
 # Pseudo-documents with which a host follows its parent domain, and a domain the corpus.
 PRIOR_DOCS = 20.0
 
@@ -43,6 +52,10 @@ PRIOR_DOCS = 20.0
 SLICE_BYTES = 1_000_000
 
 
+# Each byte in lower case, or a space if it is neither a letter nor part of a character beyond ASCII.
+LETTERS = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b > 127 else 32 for b in range(256)], np.uint32)
+
+
 def language_code(declared: Column) -> Column:
     """The language of a declaration such as ``en-US``: lower case, without region."""
     code = F.lower(F.regexp_extract(F.coalesce(declared.cast("string"), F.lit("")), r"^\s*([A-Za-z]{2,3})\b", 1))
@@ -50,22 +63,30 @@ def language_code(declared: Column) -> Column:
 
 
 def _trigrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For runs of rows: first and last row, their trigram buckets, and where each row's begin."""
+    """For runs of rows: first and last row, their trigram buckets, and where each row's begin.
+
+    All that isn't a letter counts as a space. Trigrams with two spaces in a row have the bucket ``BUCKETS``.
+    """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
     start = 0
     while start < len(texts):
         stop = min(len(texts), max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES))))
         chars = np.frombuffer(data, np.uint8)[offsets[start] : offsets[stop]] if data else np.empty(0, np.uint8)
-        chars = np.concatenate([chars, [32, 32]]).astype(np.uint32)
-        lowered = np.where((chars >= 65) & (chars <= 90), chars + 32, chars)
+        chars = np.concatenate([chars, np.full(2, 32, np.uint8)])
+        lowered = LETTERS[chars]
         mixed = (lowered[:-2] * 0x9E3779B1 ^ lowered[1:-1] * 0x85EBCA77 ^ lowered[2:] * 0xC2B2AE3D).astype(np.uint32)
-        yield start, stop, (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(18), offsets[start : stop + 1] - offsets[start]
+        blank = lowered == 32
+        empty = blank[1:-1] & (blank[:-2] | blank[2:])
+        yield start, stop, np.where(empty, BUCKETS, (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(18)), offsets[start : stop + 1] - offsets[start]
         start = stop
 
 
 def trigram_model(docs: DataFrame, text: Column, declared: Column) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each the log probability of every trigram bucket, from all declared texts."""
+    """Languages, and for each the log probability of every trigram bucket, from all declared texts.
+
+    Probabilities are relative to an unknown language's, so a sum below 0 speaks for that one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -75,7 +96,7 @@ def trigram_model(docs: DataFrame, text: Column, declared: Column) -> tuple[list
                 rows = np.repeat(languages[start:stop], np.diff(begins))
                 for language in set(languages[start:stop]):
                     counts.setdefault(language, np.zeros(BUCKETS, np.int64))
-                    counts[language] += np.bincount(buckets[rows == language], minlength=BUCKETS)
+                    counts[language] += np.bincount(buckets[rows == language], minlength=BUCKETS + 1)[:BUCKETS]
         for language, n in counts.items():
             filled = np.flatnonzero(n)
             yield pa.record_batch(
@@ -87,12 +108,17 @@ def trigram_model(docs: DataFrame, text: Column, declared: Column) -> tuple[list
     counted = known.where("language is not null").mapInArrow(count, "language string, bucket int, n long")
     table = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["language"].unique())
+    if not languages:
+        return [], np.zeros((0, BUCKETS + 1), np.float32)
     counts = np.zeros((len(languages), BUCKETS))
     counts[np.searchsorted(languages, table["language"]), table["bucket"]] += table["n"]
     # A tenth of the probability follows all languages together, so that trigrams which none of them
     # has, or only a larger one, say nothing or little.
     common = (counts.sum(0) + 0.5) / (counts.sum() + BUCKETS / 2)
-    return languages, np.log(0.9 * counts / counts.sum(1, keepdims=True) + 0.1 * common).astype(np.float32)
+    logs = np.log(0.9 * counts / np.maximum(counts.sum(1, keepdims=True), 1) + 0.1 * common)
+    usual = (counts * logs).sum() / max(counts.sum(), 1)
+    unknown = usual + UNKNOWN_LEVEL * (logs.mean() - usual)
+    return languages, np.pad(logs - unknown, ((0, 0), (0, 1))).astype(np.float32)
 
 
 def text_evidence(text: Column, model: np.ndarray) -> Column:
@@ -188,6 +214,8 @@ def identify(
     for kind in evidence:
         total = F.zip_with(total, F.coalesce(kind, F.array_repeat(F.lit(0.0), len(languages))), lambda a, b: a + b)
     best = F.array_max("_log")
+    # An unknown language would explain all but the text as well as the best one does.
+    unknown = F.exp(F.lit(float(np.log(UNKNOWN_SHARE))) - F.element_at("_text", F.col("_best")))
     readable = F.coalesce(body.rlike(r"\p{L}"), F.lit(False))
     return (
         joined.withColumn("_text", text_evidence(body, model))
@@ -196,7 +224,7 @@ def identify(
         .withColumn("language", F.when(readable, F.element_at(F.array(*map(F.lit, languages)), F.col("_best"))))
         .withColumn(
             "confidence",
-            F.when(readable, 1 / F.aggregate("_log", F.lit(0.0), lambda a, x: a + F.exp(x - best))).otherwise(0.0),
+            F.when(readable, 1 / F.aggregate("_log", unknown, lambda a, x: a + F.exp(x - best))).otherwise(0.0),
         )
         .withColumn("identified", F.col("confidence") >= least)
         .drop(*extra)

@@ -54,3 +54,15 @@ def test_without_declarations_or_rows_nothing_is_identified(spark):
     table = spark.createDataFrame([(1, "the of", None), (2, None, None)], "language long, text string, lang string")
     assert [r.identified for r in language.identify(table, declared="lang").collect()] == [False, False]
     assert language.identify(table.limit(0), declared="lang").count() == 0
+
+
+def test_unknown_languages_are_not_identified_but_short_texts_are(spark):
+    rng = random.Random(3)
+    # Made-up noise, and one sentence in a language that no text declares.
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=n)) for n in (60, 200, 5000)]
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах"
+    clean = ["the of and", "der die und", "il est pour", "the 4111 1111 +++ for %%% you 0x99", "that was it"]
+    odd = [(1000 + i, t, None, None, None) for i, t in enumerate([*noise, russian, *clean])]
+    table = spark.createDataFrame(list(rows()) + odd, "doc_id long, text string, lang string, host string, truth string")
+    got = language.identify(table, declared="lang").where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert [r.identified for r in got] == [False] * 4 + [True] * 5
