@@ -42,7 +42,15 @@ class CharacterClass:
 START, END = "(?<![A-Za-z0-9+/_-])", "(?![A-Za-z0-9+/_-])"
 NUMBERS = "(?=[A-Za-z]*[0-9]+[A-Za-z]+[0-9])"
 
-# A candidate has a digit, so that long words stay out; runs of one class are tried in this order.
+# Single letters between other kinds of characters, as random strings have and names in paths do not.
+MIXED_UP = "(?<![A-Za-z])[a-z]([A-Z]|[0-9]+[A-Za-z])|(?<![A-Z])[A-Z][0-9]+[A-Za-z]|[A-Z][a-z][A-Z]"
+
+# What tells a short string in both cases from names: letters mixed up twice, or once beside a digit, or
+# two separate numbers.
+ANY = "[A-Za-z0-9_-]*?"
+SCRAMBLED = f"(?:{ANY}(?:{MIXED_UP})){{2}}|(?={ANY}[0-9]){ANY}(?:{MIXED_UP})|{NUMBERS}"
+
+# Long words stay out, since a candidate has a digit or letters mixed up; runs of one class are tried in this order.
 CLASSES = (
     CharacterClass(r"\b(?=[A-F]*[0-9])[0-9A-F]{24,}\b", 24, 3.0),
     CharacterClass(
@@ -50,16 +58,14 @@ CLASSES = (
         24,
         3.9,
     ),
-    # Short or in one case, a string needs two separate numbers to look unlike a word with a year.
+    # In lower case, a string needs two separate numbers to look unlike a word with a year; in upper case,
+    # one between letters.
     # Hexadecimal strings have patterns of their own, and so have access keys.
     CharacterClass(rf"{START}(?![0-9a-f]+\b){NUMBERS}(?=[0-9]*[a-z])[a-z0-9]{{16,}}{END}", 16, 3.1),
-    CharacterClass(rf"{START}(?![0-9A-F]+\b|AKIA){NUMBERS}(?=[0-9]*[A-Z])[A-Z0-9]{{16,}}{END}", 16, 3.0),
-    CharacterClass(rf"{START}{NUMBERS}(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])[A-Za-z0-9]{{16,23}}{END}", 16, 3.3),
+    CharacterClass(rf"{START}(?![0-9A-F]+\b|AKIA)(?=[A-Z0-9]*[A-Z][0-9]+[A-Z])[A-Z0-9]{{16,}}{END}", 16, 3.0),
+    CharacterClass(rf"{START}(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])(?={SCRAMBLED})[A-Za-z0-9_-]{{16,23}}{END}", 16, 3.3),
 )
 
-# Single letters between other kinds of characters, as random strings have and names in paths do not.
-MIXED_UP = "(?<![A-Za-z])[a-z]([A-Z]|[0-9]+[A-Za-z])|(?<![A-Z])[A-Z][0-9]+[A-Za-z]|[A-Z][a-z][A-Z]"
-
 # Strings that look random but are public: UUIDs, file paths, and documentation examples.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
