@@ -1,13 +1,18 @@
 """Byte-pair encoding of whole texts through a table of distinct words, and decoding.
 
-Each Spark task splits its texts into words at places where the tokenizer always splits too,
-builds a table of the distinct words it meets, encodes each of them once, and joins the ids back
-to the words by position. Decoding joins every id to its piece and concatenates the pieces.
+1. Each task splits its texts into words, at places where the tokenizer always splits too. About two
+   megabytes of text make a slice, whose texts become numbers into the slice's list of words.
+2. The lists of all slices together give the corpus's distinct words. Each is encoded once, and the
+   table of words and ids is written.
+3. Joining that table to the lists gives every slice the ids of its words, and the texts' numbers
+   then pick their ids by position.
 
-The word table belongs to the task, not to the corpus: a table shared by all tasks would need
-every word occurrence, or every text, to be shuffled to meet its ids, which costs several times
-the input in disk and network, to save the encoding of words that takes a few per cent of the
-time. A lost task rebuilds its own table.
+No text is shuffled: only the lists, the ids of their words and the texts' numbers are. A frequent
+word is one row per slice, and adaptive execution splits such a key's partition where it grows large.
+Both tables are written to the shared folder, so a lost executor costs no second encoding.
+
+Decoding looks each id up in the table of pieces, which has the vocabulary's size and is therefore
+sent to every task, and concatenates the pieces.
 
 Defined results: a NULL text encodes as an empty text, an empty text as no ids; ids that the
 vocabulary lacks (and NULL ids) decode to nothing. Special tokens spelled out in a text become
@@ -22,36 +27,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from lakeprep.llm.batches import small_batches
-
-# Words that a task's table holds before it starts anew; bounds a Python worker's memory.
-TABLE_WORDS = 200_000
-
-# New words that are encoded in one string.
-JOINED_WORDS = 1000
+from lakeprep.session import WorkTable
 
 # Bytes of text, or ids, that pass through one step of a task at a time.
 SLICE_ITEMS = 2_000_000
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array, uncut: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """The words of ``texts`` in order, and the number of words before each text (and after the last).
 
     A word begins with each text, and at each space before a visible ASCII character or an accented
     Latin letter. Byte-level tokenizers attach such a space to what follows, so no token crosses
-    the cut; elsewhere the text stays in one piece, which the tokenizer then splits itself.
+    the cut; elsewhere the text stays in one piece, which the tokenizer then splits itself. Spaces
+    before the characters ``uncut``, with which special tokens begin, are left to it too.
     """
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     if data is None or offsets[0] == offsets[-1]:
         return pa.array([], pa.large_binary()), np.zeros(len(texts) + 1, np.int64)
     chars = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-    visible = (chars > 0x20) & (chars < 0x7F) | (chars == 0xC3)
+    attaches = np.zeros(256, bool)
+    attaches[0x21:0x7F] = attaches[0xC3] = True
+    attaches[list(uncut)] = False
     begins = np.zeros(len(chars) + 1, bool)
-    begins[:-2] = (chars[:-1] == 0x20) & visible[1:]
+    begins[:-2] = (chars[:-1] == 0x20) & attaches[chars[1:]]
     begins[offsets - offsets[0]] = True
     cuts = np.flatnonzero(begins)
     words = pa.Array.from_buffers(
@@ -60,76 +65,107 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, offsets - offsets[0])
 
 
-class WordTable:
-    """Distinct words with their ids: word ``w`` owns ``ids[start[w]:start[w] + count[w]]``."""
+def _coded(docs: DataFrame, kept: list[str], uncut: bytes) -> DataFrame:
+    """Columns ``kept`` of ``docs`` with ``slice``, ``codes`` (each word's number in the slice's list) and,
+    on one row of each slice, that list as ``words``."""
+    schema = StructType(
+        [docs.schema[c] for c in kept]
+        + [
+            StructField("slice", LongType()),
+            StructField("codes", BinaryType()),
+            StructField("words", ArrayType(StringType())),
+        ]
+    )
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start, stop in _slices(batch.column("text")):
+                rows = batch.slice(start, stop - start)
+                words, first = split_words(rows.column("text"), uncut)
+                words = words.dictionary_encode()
+                codes = pa.Array.from_buffers(
+                    pa.binary(),
+                    len(rows),
+                    [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(words.indices.to_numpy().astype(np.int32))],
+                )
+                listed = words.dictionary.cast(pa.binary()).cast(pa.string())
+                ends = np.full(len(rows) + 1, len(listed), np.int32)
+                ends[0] = 0
+                lists = pa.ListArray.from_arrays(pa.array(ends), listed, mask=pa.array(np.arange(len(rows)) > 0))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in kept), pa.array(np.full(len(rows), number)), codes, lists],
+                    names=schema.names,
+                )
+                number += 1
+
+    return docs.mapInArrow(code, schema)
+
+
+def _with_ids(words: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``words`` with a column ``ids``."""
 
-    def __init__(self, tokenizer_json: str):
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Tasks already use every core, so the tokenizer starts no threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._clear()
-
-    def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
-        self._flat = np.empty(0, np.int32)
-        self._start = np.empty(0, np.int64)
-        self._count = np.empty(0, np.int64)
-
-    def _add(self, words: list[str]) -> None:
-        """Encode new words. Most begin with a space, so they may stand side by side in one string
-        without changing each other's ids, which saves most of the tokenizer's cost per call."""
-        words.sort(key=lambda w: w[:1] == " ")
-        alone = next((i for i, w in enumerate(words) if w[:1] == " "), len(words))
-        groups = [[w] for w in words[:alone]]
-        groups += [words[i : i + JOINED_WORDS] for i in range(alone, len(words), JOINED_WORDS)]
-        ids, counts = [self._flat], [self._count]
-        for encoding, group in zip(
-            self._tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False), groups
-        ):
-            begins = np.cumsum([0, *map(len, group[:-1])])
-            word = np.searchsorted(begins, [start for start, _ in encoding.offsets], "right") - 1
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(word, minlength=len(group)))
-        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
-        self._flat, self._count = np.concatenate(ids), np.concatenate(counts)
-        self._start = np.cumsum(self._count) - self._count
-
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``words`` in order, and how many of them each word has."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_pylist()
-        if len(self._rows) > TABLE_WORDS:
-            self._clear()
-        if new := [w for w in distinct if w not in self._rows]:
-            self._add(new)
-        row = np.fromiter(map(self._rows.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        count = self._count[row]
-        # The ids of all words, side by side: each word's own range of the table, by position.
-        ends = np.cumsum(count)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(self._start[row] - (ends - count), count)
-        return self._flat[at], count
-
-
-def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for batch in batches:
+            encodings = tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+            yield pa.array([e.ids for e in encodings], pa.list_(pa.int32()))
+
+    return words.withColumn("ids", ids_of("word"))
+
+
+def encode(
+    docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True
+) -> DataFrame:
     """``docs`` with a column ``ids``: the token ids of each whole text.
 
-    ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers library.
+    ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers library. Without
+    ``keep_text`` the column ``text`` goes, which spares a copy of it: the ids hold the same text.
     """
+    small_batches(docs.sparkSession)
+    kept = {f"c{i}": c for i, c in enumerate(docs.columns) if c != ids and (keep_text or c != text)}
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    whole = F.coalesce(F.col(f"c{docs.columns.index(text)}").cast("string"), F.lit(""))
+    specials = [t["content"].encode() for t in json.loads(tokenizer_json).get("added_tokens", [])]
+    uncut = bytes({s[0] for s in specials if s})
+    coded = WorkTable(_coded(numbered.select(*kept, whole.alias("text")), list(kept), uncut), "coded-texts").df
+
+    listed = coded.where("words is not null").select(F.col("slice").alias("of_slice"), F.posexplode("words").alias("code", "word"))
+    table = WorkTable(_with_ids(listed.select("word").distinct(), tokenizer_json), "word-ids").df
+    schema = StructType([coded.schema[c] for c in kept] + [StructField(ids, ArrayType(IntegerType()))])
+
+    def join_by_position(rows: pa.Table, known: pa.Table) -> pa.Table:
+        found = _ids_by_position(rows["codes"].combine_chunks(), known["code"], known["ids"])
+        return pa.Table.from_arrays([*(rows[c] for c in kept), found], names=schema.names)
+
+    return (
+        coded.drop("words")
+        .groupBy("slice")
+        .cogroup(listed.join(table, "word").drop("word").groupBy("of_slice"))
+        .applyInArrow(join_by_position, schema)
+        .toDF(*kept.values(), ids)
+    )
 
-    @F.arrow_udf("array<int>")
-    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = WordTable(tokenizer_json)
-        for texts in batches:
-            for part in _slices(texts):
-                yield _encoded(part, table)
 
-    small_batches(docs.sparkSession)
-    return docs.withColumn(ids, ids_of(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))))
+def _ids_by_position(codes: pa.Array, code: pa.ChunkedArray, ids: pa.ChunkedArray) -> pa.ListArray:
+    """The ids of each text whose words are numbered ``codes``; word ``code[i]`` has ``ids[i]``."""
+    ends = _offsets(codes)
+    if ends[0] == ends[-1]:
+        return pa.array([[]] * len(codes), pa.list_(pa.int32()))
+    order = np.argsort(code.to_numpy())
+    by_code = ids.combine_chunks().take(pa.array(order))
+    words = np.frombuffer(codes.buffers()[2], np.int32, (ends[-1] - ends[0]) // 4, ends[0])
+    # The ids of all words, side by side.
+    chosen = by_code.take(pa.array(words))
+    starts = _offsets(chosen)[(ends - ends[0]) // 4]
+    return pa.ListArray.from_arrays(pa.array((starts - starts[0]).astype(np.int32)), chosen.flatten())
 
 
 def _offsets(rows: pa.Array) -> np.ndarray:
@@ -137,23 +173,16 @@ def _offsets(rows: pa.Array) -> np.ndarray:
     return np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1].astype(np.int64)
 
 
-def _slices(rows: pa.Array) -> Iterator[pa.Array]:
-    """``rows`` in runs that hold about ``SLICE_ITEMS`` bytes or items together."""
+def _slices(rows: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where runs of ``rows`` begin and end that hold ``SLICE_ITEMS`` bytes or items at most, or one longer row."""
     start = 0
-    while start < len(rows) or start == 0:
-        offsets = _offsets(rows) if len(rows) else np.zeros(1, np.int64)
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_ITEMS)))
-        yield rows.slice(start, min(stop, len(rows)) - start)
+    offsets = _offsets(rows) if len(rows) else None
+    while start < len(rows):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_ITEMS, "right")) - 1)
+        yield start, stop
         start = stop
 
 
-def _encoded(texts: pa.Array, table: WordTable) -> pa.ListArray:
-    words, first = split_words(texts)
-    ids, count = table.encode(words)
-    ends = np.concatenate([[0], np.cumsum(count)])
-    return pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()))
-
-
 def piece_bytes(tokenizer_json: str) -> list[bytes]:
     """The bytes that each id stands for; ids the vocabulary lacks stand for none."""
     spec = json.loads(tokenizer_json)
@@ -177,8 +206,8 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "token_ids", text
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.array([*piece_bytes(tokenizer_json), b""], pa.large_binary())
         for rows in batches:
-            for part in _slices(rows):
-                yield _decoded(part, pieces)
+            for start, stop in _slices(rows):
+                yield _decoded(rows.slice(start, stop - start), pieces)
 
     small_batches(encoded.sparkSession)
     return encoded.withColumn(text, text_of(F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>"))))

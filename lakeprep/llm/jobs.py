@@ -30,7 +30,7 @@ def piece_model(path: str | None = None) -> bytes:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer_json()
-    encoded = bpe.encode(_read(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    encoded = bpe.encode(_read(spark, folder, "documents").select("doc_id", "text"), tokenizer, keep_text=False)
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

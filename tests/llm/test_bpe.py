@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,16 +32,27 @@ def test_ids_and_texts_equal_the_library_s(spark, tokenizer):
         assert row.decoded == library.decode(ids, skip_special_tokens=False) == (row.text or "")
 
 
-def test_a_full_word_table_starts_anew(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(bpe, "TABLE_WORDS", 3)
-    monkeypatch.setattr(bpe, "SLICE_ITEMS", 40)
-    texts = [f"word{i} and word{i + 1} again" for i in range(50)]
+def test_words_are_shared_by_slices_and_tasks(spark, tokenizer):
     library = Tokenizer.from_str(tokenizer)
-    import pyarrow as pa
+    texts = [f"word{i} and word{i + 1} again" for i in range(50)] * 2 + ["long text " * 300_000, "", "long text"] * 2
+    docs = spark.createDataFrame([(t, i % 7, i) for i, t in enumerate(texts)], "text string, slice int, codes int")
+    rows = bpe.encode(docs.repartition(5), tokenizer, keep_text=False).collect()
+    assert sorted(r.codes for r in rows) == list(range(len(texts)))
+    for row in rows:
+        assert row.slice == row.codes % 7
+        assert row.token_ids == library.encode(texts[row.codes]).ids
+
+
+def test_slices_hold_whole_texts(monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_ITEMS", 5)
+    assert list(bpe._slices(pa.array(["ab", "cd", "", "longer than that", "x"]))) == [(0, 3), (3, 4), (4, 5)]
+    assert list(bpe._slices(pa.array([], pa.string()))) == []
+
 
-    table = bpe.WordTable(tokenizer)
-    rows = [ids for part in bpe._slices(pa.array(texts)) for ids in bpe._encoded(part, table).to_pylist()]
-    assert rows == [library.encode(t).ids for t in texts]
+def test_no_cut_before_a_special_token():
+    words, first = bpe.split_words(pa.array(["a b  <x> c", "d"]), uncut=b"<")
+    assert words.to_pylist() == [b"a", b" b  <x>", b" c", b"d"]
+    assert first.tolist() == [0, 3, 4]
 
 
 def test_unknown_ids_and_broken_characters(spark, tokenizer):
