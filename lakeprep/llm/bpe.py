@@ -1,15 +1,13 @@
 """Byte-pair encoding of whole texts through a table of distinct words, and decoding.
 
-1. Each task splits its texts into words, at places where the tokenizer always splits too. About two
-   megabytes of text make a slice, whose texts become numbers into the slice's list of words.
-2. The lists of all slices together give the corpus's distinct words. Each is encoded once, and the
-   table of words and ids is written.
-3. Joining that table to the lists gives every slice the ids of its words, and the texts' numbers
-   then pick their ids by position.
+1. Each task splits its texts into words, at places where the tokenizer always splits too. About
+   sixteen megabytes of text make a slice: a list of its distinct words, and for each word of its
+   texts the number in that list. Slices are written to the shared folder.
+2. The lists of all slices are shuffled by word, so that equal words meet and are encoded once.
+3. Their ids go back to the slices, where each text's numbers pick them by position.
 
-No text is shuffled: only the lists, the ids of their words and the texts' numbers are. A frequent
-word is one row per slice, and adaptive execution splits such a key's partition where it grows large.
-Both tables are written to the shared folder, so a lost executor costs no second encoding.
+No text is shuffled: only the lists, the ids of their words and the packed numbers are. The most
+frequent word is one row per slice, so no word loads a task. A lost executor costs no second split.
 
 Decoding looks each id up in the table of pieces, which has the vocabulary's size and is therefore
 sent to every task, and concatenates the pieces.
@@ -30,13 +28,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from lakeprep.llm.batches import small_batches
 from lakeprep.session import WorkTable
 
-# Bytes of text, or ids, that pass through one step of a task at a time.
-SLICE_ITEMS = 2_000_000
+# Bytes of text whose words share one list.
+SLICE_BYTES = 16_000_000
+
+# Ids that a task decodes at a time.
+DECODED_IDS = 2_000_000
 
 
 def split_words(texts: pa.Array, uncut: bytes = b"") -> tuple[pa.Array, np.ndarray]:
@@ -66,44 +67,63 @@ def split_words(texts: pa.Array, uncut: bytes = b"") -> tuple[pa.Array, np.ndarr
 
 
 def _coded(docs: DataFrame, kept: list[str], uncut: bytes) -> DataFrame:
-    """Columns ``kept`` of ``docs`` with ``slice``, ``codes`` (each word's number in the slice's list) and,
-    on one row of each slice, that list as ``words``."""
-    schema = StructType(
-        [docs.schema[c] for c in kept]
-        + [
-            StructField("slice", LongType()),
-            StructField("codes", BinaryType()),
-            StructField("words", ArrayType(StringType())),
+    """Columns ``kept`` of ``docs``, and where each text's words begin and end in its ``slice``.
+
+    One row of each slice also has the slice's distinct ``words``, and the packed ``codes``: for every
+    word of the slice in order, its number in that list.
+    """
+    added = "slice long, begin int, end int, codes binary, words array<string>"
+    schema = StructType([docs.schema[c] for c in kept] + StructType.fromDDL(added).fields)
+
+    def code(rows: pa.Table, number: int) -> pa.RecordBatch:
+        rows = rows.combine_chunks().to_batches()[0]
+        words, first = split_words(rows.column("text"), uncut)
+        words = words.dictionary_encode()
+        packed = _pack(words.indices.to_numpy().astype(np.int32))
+        listed = words.dictionary.cast(pa.string())
+        ends = np.full(len(rows) + 1, len(listed), np.int32)
+        ends[0] = 0
+        others = len(rows) - 1
+        values = [
+            pa.array(np.full(len(rows), number)),
+            pa.array(first[:-1].astype(np.int32)),
+            pa.array(first[1:].astype(np.int32)),
+            pa.array([packed] + [None] * others, pa.binary()),
+            pa.ListArray.from_arrays(pa.array(ends), listed, mask=pa.array([False] + [True] * others)),
         ]
-    )
+        return pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *values], names=schema.names)
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        held, size = [], 0
         for batch in batches:
-            for start, stop in _slices(batch.column("text")):
-                rows = batch.slice(start, stop - start)
-                words, first = split_words(rows.column("text"), uncut)
-                words = words.dictionary_encode()
-                codes = pa.Array.from_buffers(
-                    pa.binary(),
-                    len(rows),
-                    [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(words.indices.to_numpy().astype(np.int32))],
-                )
-                listed = words.dictionary.cast(pa.binary()).cast(pa.string())
-                ends = np.full(len(rows) + 1, len(listed), np.int32)
-                ends[0] = 0
-                lists = pa.ListArray.from_arrays(pa.array(ends), listed, mask=pa.array(np.arange(len(rows)) > 0))
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in kept), pa.array(np.full(len(rows), number)), codes, lists],
-                    names=schema.names,
-                )
-                number += 1
-
-    return docs.mapInArrow(code, schema)
+            for start, stop in _slices(batch.column("text"), SLICE_BYTES):
+                part = batch.slice(start, stop - start)
+                ends = _offsets(part.column("text"))
+                if held and size + ends[-1] - ends[0] > SLICE_BYTES:
+                    yield code(pa.Table.from_batches(held), number)
+                    held, size, number = [], 0, number + 1
+                held.append(part)
+                size += ends[-1] - ends[0]
+        if held:
+            yield code(pa.Table.from_batches(held), number)
+
+    return docs.mapInArrow(code_all, schema)
+
+
+def _pack(codes: np.ndarray) -> bytes:
+    """``codes`` compressed: their lowest bytes side by side, then the next ones, which are mostly zero."""
+    return pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, count * 4, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
 
 
 def _with_ids(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``words`` with a column ``ids``."""
+    """``words`` with a column ``ids``. Equal words stand together, so each is encoded once (and once
+    more where a batch begins)."""
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,10 +135,11 @@ def _with_ids(words: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            encodings = tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
-            yield pa.array([e.ids for e in encodings], pa.list_(pa.int32()))
+            coded = batch.dictionary_encode()
+            encodings = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
+            yield pa.array([e.ids for e in encodings], pa.list_(pa.int32())).take(coded.indices)
 
-    return words.withColumn("ids", ids_of("word"))
+    return words.repartition("word").sortWithinPartitions("word").withColumn("ids", ids_of("word"))
 
 
 def encode(
@@ -137,35 +158,40 @@ def encode(
     uncut = bytes({s[0] for s in specials if s})
     coded = WorkTable(_coded(numbered.select(*kept, whole.alias("text")), list(kept), uncut), "coded-texts").df
 
-    listed = coded.where("words is not null").select(F.col("slice").alias("of_slice"), F.posexplode("words").alias("code", "word"))
-    table = WorkTable(_with_ids(listed.select("word").distinct(), tokenizer_json), "word-ids").df
+    listed = coded.where("words is not null").select(
+        F.col("slice").alias("of_slice"), F.posexplode("words").alias("code", "word")
+    )
+    known = _with_ids(listed, tokenizer_json).drop("word")
     schema = StructType([coded.schema[c] for c in kept] + [StructField(ids, ArrayType(IntegerType()))])
 
     def join_by_position(rows: pa.Table, known: pa.Table) -> pa.Table:
-        found = _ids_by_position(rows["codes"].combine_chunks(), known["code"], known["ids"])
+        found = _ids_by_position(rows, known)
         return pa.Table.from_arrays([*(rows[c] for c in kept), found], names=schema.names)
 
     return (
         coded.drop("words")
         .groupBy("slice")
-        .cogroup(listed.join(table, "word").drop("word").groupBy("of_slice"))
+        .cogroup(known.groupBy("of_slice"))
         .applyInArrow(join_by_position, schema)
         .toDF(*kept.values(), ids)
     )
 
 
-def _ids_by_position(codes: pa.Array, code: pa.ChunkedArray, ids: pa.ChunkedArray) -> pa.ListArray:
-    """The ids of each text whose words are numbered ``codes``; word ``code[i]`` has ``ids[i]``."""
-    ends = _offsets(codes)
-    if ends[0] == ends[-1]:
-        return pa.array([[]] * len(codes), pa.list_(pa.int32()))
-    order = np.argsort(code.to_numpy())
-    by_code = ids.combine_chunks().take(pa.array(order))
-    words = np.frombuffer(codes.buffers()[2], np.int32, (ends[-1] - ends[0]) // 4, ends[0])
-    # The ids of all words, side by side.
-    chosen = by_code.take(pa.array(words))
-    starts = _offsets(chosen)[(ends - ends[0]) // 4]
-    return pa.ListArray.from_arrays(pa.array((starts - starts[0]).astype(np.int32)), chosen.flatten())
+def _ids_by_position(rows: pa.Table, known: pa.Table) -> pa.ListArray:
+    """The ids of each text in ``rows``, which make one slice; ``known`` has the ids of its words."""
+    begin, end = rows["begin"].to_numpy(), rows["end"].to_numpy()
+    if not len(known):
+        return pa.array([[]] * len(rows), pa.list_(pa.int32()))
+    by_code = known["ids"].combine_chunks().take(pa.array(np.argsort(known["code"].to_numpy())))
+    codes = _unpack(rows["codes"].drop_null()[0].as_py(), int(end.max()))
+    # Rows may come in any order, but each knows where its words are.
+    order = np.lexsort((end, begin))
+    chosen = by_code.take(pa.array(codes))
+    starts = _offsets(chosen)
+    in_order = pa.ListArray.from_arrays(
+        pa.array(np.append(starts[begin[order]], starts[-1]).astype(np.int32)), chosen.flatten()
+    )
+    return in_order.take(pa.array(np.argsort(order)))
 
 
 def _offsets(rows: pa.Array) -> np.ndarray:
@@ -173,12 +199,12 @@ def _offsets(rows: pa.Array) -> np.ndarray:
     return np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1].astype(np.int64)
 
 
-def _slices(rows: pa.Array) -> Iterator[tuple[int, int]]:
-    """Where runs of ``rows`` begin and end that hold ``SLICE_ITEMS`` bytes or items at most, or one longer row."""
+def _slices(rows: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Where runs of ``rows`` begin and end that hold ``most`` bytes or items at most, or one longer row."""
     start = 0
     offsets = _offsets(rows) if len(rows) else None
     while start < len(rows):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_ITEMS, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
         yield start, stop
         start = stop
 
@@ -206,7 +232,7 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "token_ids", text
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.array([*piece_bytes(tokenizer_json), b""], pa.large_binary())
         for rows in batches:
-            for start, stop in _slices(rows):
+            for start, stop in _slices(rows, DECODED_IDS):
                 yield _decoded(rows.slice(start, stop - start), pieces)
 
     small_batches(encoded.sparkSession)

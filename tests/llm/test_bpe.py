@@ -34,7 +34,7 @@ def test_ids_and_texts_equal_the_library_s(spark, tokenizer):
 
 def test_words_are_shared_by_slices_and_tasks(spark, tokenizer):
     library = Tokenizer.from_str(tokenizer)
-    texts = [f"word{i} and word{i + 1} again" for i in range(50)] * 2 + ["long text " * 300_000, "", "long text"] * 2
+    texts = [f"word{i} and word{i + 1} again" for i in range(50)] * 2 + ["long text " * 900_000, "", "long text"] * 2
     docs = spark.createDataFrame([(t, i % 7, i) for i, t in enumerate(texts)], "text string, slice int, codes int")
     rows = bpe.encode(docs.repartition(5), tokenizer, keep_text=False).collect()
     assert sorted(r.codes for r in rows) == list(range(len(texts)))
@@ -43,10 +43,9 @@ def test_words_are_shared_by_slices_and_tasks(spark, tokenizer):
         assert row.token_ids == library.encode(texts[row.codes]).ids
 
 
-def test_slices_hold_whole_texts(monkeypatch):
-    monkeypatch.setattr(bpe, "SLICE_ITEMS", 5)
-    assert list(bpe._slices(pa.array(["ab", "cd", "", "longer than that", "x"]))) == [(0, 3), (3, 4), (4, 5)]
-    assert list(bpe._slices(pa.array([], pa.string()))) == []
+def test_slices_hold_whole_texts():
+    assert list(bpe._slices(pa.array(["ab", "cd", "", "longer than that", "x"]), 5)) == [(0, 3), (3, 4), (4, 5)]
+    assert list(bpe._slices(pa.array([], pa.string()), 5)) == []
 
 
 def test_no_cut_before_a_special_token():
