@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.operators.columns import qcol
-from lakeprep.sources.csv import read_csv, write_csv
+from lakeprep.sources.csv import dealt_evenly, read_csv, write_csv
 from lakeprep.sources.parquet import read_parquet, write_parquet
 from lakeprep.streaming.land import string_schema
 
@@ -61,7 +61,7 @@ def land_with_quarantine(
     """
     records = checked_records(spark, export, schema, sep)
     spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    write_csv(records.where("_motivo IS NULL").select([qcol(c) for c in schema.names]).hint("rebalance"), raw, **spaces)
+    write_csv(dealt_evenly(records.where("_motivo IS NULL").select([qcol(c) for c in schema.names])), raw, **spaces)
     damaged = records.where("_motivo IS NOT NULL").select(
         qcol(key).try_cast(schema[key].dataType).alias(key),
         F.col("_motivo").alias("motivo"),
