@@ -25,10 +25,10 @@ MOST_COMPARED = 10_000
 
 
 def shortened(text: Column) -> Column:
-    """Hashes of a text and of what is left of it without any one of its characters."""
+    """Short hashes of a text and of what is left of it without any one of its characters."""
     places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
     without = F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), text.substr(i + 1, F.length(text))))
-    return F.array_distinct(F.transform(F.array_append(without, text), lambda t: F.xxhash64(t)))
+    return F.array_distinct(F.transform(F.array_append(without, text), lambda t: F.hash(t)))
 
 
 def one_error_apart(a: Column, b: Column) -> Column:
@@ -48,23 +48,46 @@ def _people(df: DataFrame, guest_id: int) -> DataFrame:
     return known.select("id", texts.alias("texts")).distinct()
 
 
+def characters(text: Column) -> Column:
+    """32 bits that tell which characters a text has. One typing error changes at most two of them."""
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), (F.ascii(c) % 32).cast("int"))
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseOR(bit(c)))
+
+
 def _alike(people: DataFrame) -> DataFrame:
-    """Pairs of a contact's and a customer's texts that all agree, with the number that aren't equal."""
-    found = []
+    """Pairs of a contact's and a customer's texts that all agree, with the number that aren't equal.
+
+    A person has dozens of shortened texts, so these carry only a hash of the person's texts and the
+    characters of those not looked up; the texts themselves are joined to the few pairs that remain.
+    """
+    people = people.withColumn("person", F.xxhash64("texts"))
+    left, found = people, []
     for field in COMPARED:
-        keyed = people.withColumn("key", F.explode(shortened(F.col(f"texts.{field}"))))
+        others = [characters(F.col(f"texts.{c}")) for c in COMPARED if c != field]
+        both = F.shiftleft(others[0], 32).bitwiseOR(others[1])
+        known = left.select("person", "is_contact", F.col(f"texts.{field}").alias("text"), both.alias("others"))
+        keyed = known.select("person", "is_contact", "others", F.explode(shortened(F.col("text"))).alias("key"))
         if field != COMPARED[-1]:
             met = keyed.groupBy("key").agg((F.count_if("is_contact") * F.count_if(~F.col("is_contact"))).alias("met"))
             common = WorkTable(met.where(F.col("met") > MOST_COMPARED).select(F.col("key").alias("common")), "contact-keys").df
             keyed = balanced_lookup(keyed, common, "key", "common")
-            people = WorkTable(keyed.where("common IS NOT NULL").select("texts", "is_contact").distinct(), "contacts-left").df
+            again = keyed.where("common IS NOT NULL").select("person", "is_contact").distinct()
+            left = WorkTable(left.join(again, ["person", "is_contact"], "left_semi"), "contacts-left").df
             keyed = keyed.where("common IS NULL")
-        contacts = keyed.where("is_contact").select("key", F.col("texts").alias("typed"))
-        found.append(contacts.join(keyed.where("NOT is_contact").select("key", "texts"), "key"))
+        contacts = keyed.where("is_contact").select("key", F.col("person").alias("contact"), F.col("others").alias("typed"))
+        customers = keyed.where("NOT is_contact").select("key", F.col("person").alias("customer"), "others")
+        # Spark takes the shortened texts for as few as the people and would broadcast them.
+        near = contacts.hint("merge").join(customers, "key")
+        changed = F.col("typed").bitwiseXOR(F.col("others"))
+        few = [F.bit_count(half) <= 2 for half in (F.shiftrightunsigned(changed, 32), changed.bitwiseAND(F.lit(2**32 - 1)))]
+        found.append(near.where(few[0] & few[1]).select("contact", "customer"))
+    pairs = WorkTable(reduce(DataFrame.unionByName, found).distinct(), "contact-pairs").df
+    typed = people.where("is_contact").select(F.col("person").alias("contact"), F.col("texts").alias("typed"))
+    stored = people.where("NOT is_contact").select(F.col("person").alias("customer"), "texts")
     agree = [one_error_apart(F.col(f"typed.{c}"), F.col(f"texts.{c}")) for c in COMPARED]
     errors = sum((F.col(f"typed.{c}") != F.col(f"texts.{c}")).cast("long") for c in COMPARED)
-    pairs = reduce(DataFrame.unionByName, found).where(reduce(Column.__and__, agree))
-    return pairs.select("typed", "texts", errors.alias("errores")).distinct()
+    alike = pairs.join(typed, "contact").join(stored, "customer").where(reduce(Column.__and__, agree))
+    return alike.select("typed", "texts", errors.alias("errores"))
 
 
 def match_contacts(contacts: DataFrame, customers: DataFrame, guest_id: int = GUEST_CUSTOMER_ID) -> DataFrame:

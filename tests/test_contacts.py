@@ -58,3 +58,13 @@ def test_matches_equal_all_pairs(spark, monkeypatch, most_compared):
 def test_nobody(spark):
     nobody = spark.createDataFrame([], SCHEMA)
     assert contacts.match_contacts(nobody, nobody).count() == 0
+
+
+def test_people_are_looked_up_without_their_texts(spark, monkeypatch):
+    looked_up, lookup = [], contacts.balanced_lookup
+    monkeypatch.setattr(contacts, "balanced_lookup", lambda keyed, *rest: looked_up.append(keyed) or lookup(keyed, *rest))
+    # Made-up people.
+    people = spark.createDataFrame([(2, "ana@correo.test", "Sosa", "Mitre 1"), (3, "luz@correo.test", "Paz", "Alem 2")], SCHEMA)
+    assert contacts.match_contacts(people, people).count() == 2
+    # Each person has a row per shortened text, so these rows hold numbers only.
+    assert looked_up and all(kind in ("int", "bigint", "boolean") for keyed in looked_up for _, kind in keyed.dtypes)
