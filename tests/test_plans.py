@@ -51,3 +51,17 @@ def test_wide_table_without_broadcasts_salts_and_merges_to_the_same_rows(spark,
     # Dimensions are sort-merge joined on key and salt; only the small hot-key tables are broadcast.
     assert "SortMergeJoin" in plan and "_dim_salt" in plan
     assert sorted(map(tuple, broadcast_rows), key=repr) == sorted(map(tuple, shuffled_rows), key=repr)
+
+
+def test_publishing_the_wide_table_sorts_no_rows(spark, small_folder, monkeypatch):
+    from lakeprep.plans import wide
+    from lakeprep.session import new_work_dir
+    from lakeprep.sources.layout import Layout
+
+    plans = []
+    write = wide.write_parquet
+    monkeypatch.setattr(
+        wide, "write_parquet", lambda df, path: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, path))
+    )
+    wide.ShopLake.from_folder(spark, small_folder).publish(Layout(new_work_dir(spark, "test-unsorted")))
+    assert len(plans) == 1 and "Join LeftOuter" in plans[0] and "Sort [" not in plans[0]
