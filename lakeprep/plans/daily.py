@@ -38,6 +38,20 @@ def steady_wide_table(spark: SparkSession, read_table: Callable[[str], DataFrame
     return ShopLake(spark, read_table, STEADY_RECIPES).wide().select(*COLUMNS)
 
 
+def publish_days(spark: SparkSession, read_table: Callable[[str], DataFrame], path: str) -> None:
+    """Store the wide table by day at ``path`` for the first time, from the tables that ``read_table`` gives by name.
+
+    There is nothing to compare it with, so each row is dealt to its day once and written once. If this was
+    stopped, :func:`refresh_days` completes the table.
+    """
+    _write_days(ShopLake(spark, read_table, STEADY_RECIPES).wide(together=DAY).select(*COLUMNS), path)
+
+
+def _write_days(rows: DataFrame, path: str) -> None:
+    """Replace the days of ``rows``, which lie together by day, and leave all others as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+
+
 def _fingerprints(rows: DataFrame, name: str) -> DataFrame:
     """One row per day: a struct that differs if the day's rows do, counted with repetition.
 
@@ -74,7 +88,7 @@ def refresh_days(wide: DataFrame, path: str) -> list:
         days = spark.createDataFrame([(d,) for d in written], "_day date")
         rows = table.df.join(F.broadcast(days), F.col(DAY).eqNullSafe(F.col("_day"))).drop("_day")
         # A day's rows lie together in one file, or in several if it is a large one.
-        rows.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+        _write_days(rows.hint("rebalance", DAY), path)
     for r in changed:
         if r.gone:
             folder = "__HIVE_DEFAULT_PARTITION__" if r.day is None else r.day.isoformat()

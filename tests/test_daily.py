@@ -56,6 +56,27 @@ def test_only_changed_days_are_written(spark, small_folder):
     assert same_rows(daily.read_days(spark, path, changed), changed)
 
 
+def test_first_publication_writes_each_row_once_and_leaves_nothing_to_refresh(spark, small_folder, monkeypatch):
+    read = lambda t: spark.read.parquet(f"{small_folder}/{t}.parquet")
+    path = new_work_dir(spark, "test-first-days") + "/wide"
+    plans = []
+    write = daily._write_days
+    monkeypatch.setattr(daily, "_write_days", lambda rows, to: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), write(rows, to)))
+    daily.publish_days(spark, read, path)
+
+    # The rows are dealt to their days below the joins: an inner node of the plan is indented further.
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    lines = plans[0].splitlines()
+    dealt = [depth(x) for x in lines if "RebalancePartitions" in x]
+    joins = [depth(x) for x in lines if x.lstrip(" :+-").startswith("Join LeftOuter")]
+    assert len(dealt) == 1 and len(joins) == 6 and dealt[0] > max(joins)
+
+    wide = daily.steady_wide_table(spark, read)
+    before = files(path)
+    assert same_rows(daily.read_days(spark, path, wide), wide)
+    assert daily.refresh_days(wide, path) == [] and files(path) == before
+
+
 def test_columns_do_not_depend_on_how_empty_they_are(spark, small_folder):
     def read(t):
         rows = spark.read.parquet(f"{small_folder}/{t}.parquet")
