@@ -14,6 +14,9 @@ method, each further attribute is kept only if adding it raises the ROC area by
 in both of two folds of the training rows (split by a second hash of the cart id).
 Attributes that carry no signal therefore cannot add noise to the scores; with the payment
 method alone the model ranks carts exactly as the payment method's paid share does.
+For these comparisons equal training rows are merged into one row that weighs as much as they do,
+which gives the same fits and areas from a fraction of the rows. The model itself is fitted on every
+training row.
 
 Status columns (order status, payment date, any decoded status) are never features. Rows whose
 cart id hashes into a fixed fifth are held out of training and of the encodings; the held-out
@@ -34,9 +37,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import can_broadcast
 from lakeprep.plans.shop import PAID_LABEL, PAYMENT_STATUS_LABEL
-
-# Labelled rows that the model is fitted on at most.
-FIT_ROWS = 1_000_000
+from lakeprep.session import WorkTable
 
 CATEGORICAL = ("formapago", "courier", "provincia", "campania", "month")
 # Candidate attribute groups, in the order they are tried; the payment method always enters.
@@ -76,15 +77,15 @@ def _features(wide: DataFrame) -> DataFrame:
         F.col("monto_DLS").isNull().cast("double").alias("usd_missing"),
         label.alias("label"),
         (F.pmod(F.xxhash64("id"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"),
+        F.lit(1.0).alias("weight"),
     )
 
 
 def _encode(data: DataFrame, train: DataFrame, column: str, prior: float) -> DataFrame:
     """Replace ``column`` by its smoothed paid share among training rows (``prior`` if unseen)."""
     weight = 0.0 if column in UNSMOOTHED else SMOOTHING_ROWS
-    shares = train.groupBy(column).agg(
-        ((F.sum("label") + F.lit(weight * prior)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{column}_share")
-    )
+    paid, rows = F.sum(F.col("label") * F.col("weight")), F.sum("weight")
+    shares = train.groupBy(column).agg(((paid + F.lit(weight * prior)) / (rows + F.lit(weight))).alias(f"{column}_share"))
     right = F.broadcast(shares) if can_broadcast(shares) else shares
     joined = data.join(right, column, "left")
     return joined.withColumn(f"{column}_share", F.coalesce(F.col(f"{column}_share"), F.lit(prior)))
@@ -92,20 +93,28 @@ def _encode(data: DataFrame, train: DataFrame, column: str, prior: float) -> Dat
 
 def _fit(rows: DataFrame, columns: list[str]):
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30).fit(assembler.transform(rows))
-    return assembler, model
+    regression = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=30)
+    return assembler, regression.fit(assembler.transform(rows))
 
 
 def _auc(assembler: VectorAssembler, model, rows: DataFrame) -> float:
     scored = model.transform(assembler.transform(rows)).withColumn("score", vector_to_array("probability")[1])
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", metricName="areaUnderROC")
-    return evaluator.evaluate(scored.select("label", "score"))
+    evaluator = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="score", weightCol="weight", metricName="areaUnderROC"
+    )
+    return evaluator.evaluate(scored.select("label", "score", "weight"))
 
 
-def _encode_all(data: DataFrame, train: DataFrame) -> DataFrame:
-    prior = float(train.agg(F.avg("label")).first()[0] or 0.0)
-    for c in CATEGORICAL:
-        data = _encode(data, train, c, prior)
+def _sources(groups: list[str]) -> list[str]:
+    """The columns that the features of ``groups`` are made from."""
+    return [c.removesuffix("_share") for g in groups for c in GROUPS[g]]
+
+
+def _encode_all(data: DataFrame, train: DataFrame, groups: list[str]) -> DataFrame:
+    prior = float(train.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0] or 0.0)
+    for c in _sources(groups):
+        if c in CATEGORICAL:
+            data = _encode(data, train, c, prior)
     return data
 
 
@@ -115,43 +124,36 @@ def select_groups(train: DataFrame) -> list[str]:
     Each fold's encodings come from its fitting half only, so a validation row's own label never
     leaks into its features.
     """
-    half = F.pmod(F.xxhash64(F.col("id"), F.lit("validation")), F.lit(2)) == 0
-    folds = []
-    for fit_rows, check in ((train.where(half), train.where(~half)), (train.where(~half), train.where(half))):
-        folds.append((_encode_all(fit_rows, fit_rows).cache(), _encode_all(check, fit_rows).cache()))
+    halves = train.withColumn("half", F.pmod(F.xxhash64(F.col("id"), F.lit("validation")), F.lit(2)))
 
     def fold_aucs(groups: list[str]) -> list[float]:
-        columns = [c for g in groups for c in GROUPS[g]]
-        return [_auc(*_fit(fit_rows, columns), check) for fit_rows, check in folds]
+        table = WorkTable(halves.groupBy("half", "label", *_sources(groups)).agg(F.sum("weight").alias("weight")), "training")
+        merged, columns, areas = table.df, [c for g in groups for c in GROUPS[g]], []
+        for fold in (0, 1):
+            fitting = F.col("half") == fold
+            encoded = _encode_all(merged, merged.where(fitting), groups)
+            areas.append(_auc(*_fit(encoded.where(fitting), columns), encoded.where(~fitting)))
+        table.drop()
+        return areas
 
     # Each candidate is scored next to the payment method alone; the fits are independent jobs,
     # submitted together so Spark runs them side by side.
-    base = fold_aucs(["formapago"])
     candidates = [g for g in GROUPS if g != "formapago"]
-    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        scored = dict(zip(candidates, pool.map(lambda g: fold_aucs(["formapago", g]), candidates)))
-    chosen = ["formapago"] + [
-        g for g in candidates if all(a >= b + MIN_GAIN for a, b in zip(scored[g], base))
+    with ThreadPoolExecutor(max_workers=len(GROUPS)) as pool:
+        base, *scored = pool.map(fold_aucs, [["formapago"], *[["formapago", g] for g in candidates]])
+    return ["formapago"] + [
+        g for g, areas in zip(candidates, scored) if all(a >= b + MIN_GAIN for a, b in zip(areas, base))
     ]
-    for fit_rows, check in folds:
-        fit_rows.unpersist()
-        check.unpersist()
-    return chosen
 
 
-def score_carts(wide: DataFrame, evaluate: bool = False, fit_rows: int = FIT_ROWS) -> ModelResult:
-    """Train on labelled rows outside the held-out fifth and score every wide row.
-
-    Of more than ``fit_rows`` such rows, about that many are used, chosen by a hash of the cart id.
-    """
+def score_carts(wide: DataFrame, evaluate: bool = False) -> ModelResult:
+    """Train on all labelled rows outside the held-out fifth and score every wide row."""
     data = _features(wide)
     labelled = ~F.col("held_out") & F.col("label").isNotNull()
-    share = min(1.0, fit_rows / max(1, data.where(labelled).count()))
-    chosen = F.pmod(F.xxhash64(F.col("id"), F.lit("fit")), F.lit(1_000_000)) < F.lit(round(share * 1_000_000))
-    train = data.where(labelled & chosen)
-    columns = [c for g in select_groups(train) for c in GROUPS[g]]
-    encoded = _encode_all(data, train)
-    assembler, fitted = _fit(encoded.where(labelled & chosen), columns)
+    train = data.where(labelled)
+    groups = select_groups(train)
+    encoded = _encode_all(data, train, groups)
+    assembler, fitted = _fit(encoded.where(labelled), [c for g in groups for c in GROUPS[g]])
     scored = fitted.transform(assembler.transform(encoded)).withColumn("p_paid", vector_to_array("probability")[1])
     result = ModelResult(scored.select("id", "p_paid"))
     if evaluate:
